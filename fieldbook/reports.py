@@ -268,3 +268,22 @@ def enrolment_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return lines.quarantine_enrolment_lines(
         tables.enrolment_lines(spark, tables_dir)
     ).select("line_id", "file_name", "line_no", "line")
+
+
+# --- curated table round trip --------------------------------------------------------
+
+
+def curated_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated rows written as text, declared as the typed table, and read back by name.
+
+    The files and a fresh database live under the session's shared folder.
+    """
+    from fieldbook.plans.weather_jobs import roundtrip_curated
+    from fieldbook.session import fresh_folder
+
+    root = fresh_folder(spark, "curated-roundtrip")
+    database = "weather_" + root.rsplit("-", 1)[-1]
+    curated = weather.curate(tables.observations(spark, tables_dir))
+    return roundtrip_curated(
+        spark, curated, f"{root}/curated", database=database, database_location=f"{root}/db"
+    )

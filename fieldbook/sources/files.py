@@ -70,7 +70,7 @@ def read_enrolment_files(spark: SparkSession, paths: PathLike) -> DataFrame:
     return parse_enrolment_lines(lines.withColumnRenamed("value", "line"))
 
 
-def read_csv(spark: SparkSession, paths: PathLike, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: PathLike, schema: T.StructType | str) -> DataFrame:
     """Headerless comma-separated files with a fixed schema."""
     return spark.read.schema(schema).option("recursiveFileLookup", "true").csv(
         _paths(paths), header=False, sep=","
