@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, paths: PathLike, numbered: bool = False) ->
         return reader.text(_paths(paths)).select(
             F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
         )
-    whole = reader.option("wholetext", "true").text(_paths(paths))
+    whole = reader.text(_paths(paths), wholetext=True)
     # A file's last line break ends its last line rather than starting an empty one.
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return whole.select(
