@@ -279,3 +279,13 @@ def acceptance_by_age_band(enrolments: DataFrame) -> DataFrame:
         F.sum(GENERATED).alias("generated"), F.sum(REJECTED).alias("rejected")
     )
     return _acceptance(totals, "generated", "rejected", "accepted", "acceptance_percentage")
+
+
+# The per-state totals written as SQL over a temporary view of the enrolments.
+STATE_TOTALS_SQL = """
+SELECT state,
+       sum(aadhaar_generated) AS aadhaar_genderated_count,
+       sum(rejected) AS aadhaar_rejected_count
+FROM enrolments
+GROUP BY state
+"""

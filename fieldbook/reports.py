@@ -287,3 +287,59 @@ def curated_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roundtrip_curated(
         spark, curated, f"{root}/curated", database=database, database_location=f"{root}/db"
     )
+
+
+# --- building blocks run over the tables ---------------------------------------------
+
+
+def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine single-element daily tables stacked by position (equals weather_long).
+
+    Kept to show the equivalence; :func:`weather_long` computes the same rows in one
+    scan and one shuffle instead of nine.
+    """
+    from fieldbook.operators.reshape import union_all as stack
+    from fieldbook.schemas import ELEMENT_CODES
+
+    observations = tables.observations(spark, tables_dir)
+    return stack(weather.element_day_totals(observations, code) for code in ELEMENT_CODES)
+
+
+def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state totals computed by SQL over a temporary view of the enrolments."""
+    from fieldbook.sources.catalog import sql_over_view as run_sql
+
+    return run_sql(spark, _enrolments(spark, tables_dir), "enrolments", enrol.STATE_TOTALS_SQL)
+
+
+def csv_sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top rows per state saved as one headerless CSV file, read back with their schema."""
+    from fieldbook.session import fresh_folder
+    from fieldbook.sources.files import read_csv, write_single_csv
+
+    result = enrol.top_rows_per_state(_enrolments(spark, tables_dir))
+    folder = fresh_folder(spark, "single-csv")
+    write_single_csv(result, folder)
+    return read_csv(spark, folder, result.schema)
+
+
+def csv_sink_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported curated rows saved as one CSV part per partition, read back."""
+    from fieldbook.schemas import EXPORT_SCHEMA
+    from fieldbook.session import fresh_folder
+    from fieldbook.sources.files import read_csv, write_csv_parts
+
+    folder = fresh_folder(spark, "parallel-csv")
+    write_csv_parts(weather.export_rows(weather.curate(tables.observations(spark, tables_dir))), folder)
+    return read_csv(spark, folder, EXPORT_SCHEMA)
+
+
+def catalog_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates the weather database if absent and lists the session's databases."""
+    from fieldbook.plans.weather_jobs import DEFAULT_DATABASE
+    from fieldbook.session import fresh_folder
+    from fieldbook.sources.catalog import ensure_database, list_databases
+
+    if not spark.catalog.databaseExists(DEFAULT_DATABASE):
+        ensure_database(spark, DEFAULT_DATABASE, fresh_folder(spark, "weather-db"))
+    return list_databases(spark)

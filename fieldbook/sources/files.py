@@ -77,9 +77,19 @@ def read_csv(spark: SparkSession, paths: PathLike, schema: T.StructType | str) -
     )
 
 
+def _csv_writer(df: DataFrame):
+    # Spark's CSV writer trims white space around values by default; text such as
+    # 'Bihar ' or 'PRCP ' must be written as it is.
+    return (
+        df.write.mode("overwrite")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
+
+
 def write_csv_parts(df: DataFrame, folder: str) -> None:
-    """Replaces ``folder`` with headerless CSV, one part file per partition."""
-    df.write.mode("overwrite").csv(folder, header=False, sep=",")
+    """Replaces ``folder`` with headerless CSV, one part file per partition, text verbatim."""
+    _csv_writer(df).csv(folder, header=False, sep=",")
 
 
 def write_single_csv(df: DataFrame, folder: str) -> None:
@@ -88,4 +98,4 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
     Meant for small results (a report), since one task writes every row.
     ``repartition(1)`` keeps the work before it parallel, unlike ``coalesce(1)``.
     """
-    df.repartition(1).write.mode("overwrite").csv(folder, header=False, sep=",")
+    _csv_writer(df.repartition(1)).csv(folder, header=False, sep=",")
