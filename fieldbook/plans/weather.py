@@ -158,9 +158,10 @@ def export_rows(curated: DataFrame) -> DataFrame:
     """What the curation job writes: no minimum temperature, date renamed, date order.
 
     The global sort range-partitions by date, so written part files follow one
-    another in date order.
+    another in date order. Station is a second sort key only so that the range
+    partitioner can split one heavy day over several tasks.
     """
-    return curated.orderBy(F.col(DATE).asc_nulls_first()).select(
+    return curated.orderBy(F.col(DATE).asc_nulls_first(), F.col(STATION).asc_nulls_first()).select(
         STATION, F.col(DATE).alias("observation_date_format"), *EXPORT_MEASURES
     )
 

@@ -77,7 +77,8 @@ def read_csv(spark: SparkSession, paths: PathLike, schema: T.StructType | str) -
     )
 
 
-def _csv_writer(df: DataFrame):
+def csv_text_writer(df: DataFrame):
+    """A DataFrameWriter that replaces its target and writes text exactly as it is."""
     # Spark's CSV writer trims white space around values by default; text such as
     # 'Bihar ' or 'PRCP ' must be written as it is.
     return (
@@ -89,7 +90,7 @@ def _csv_writer(df: DataFrame):
 
 def write_csv_parts(df: DataFrame, folder: str) -> None:
     """Replaces ``folder`` with headerless CSV, one part file per partition, text verbatim."""
-    _csv_writer(df).csv(folder, header=False, sep=",")
+    csv_text_writer(df).csv(folder, header=False, sep=",")
 
 
 def write_single_csv(df: DataFrame, folder: str) -> None:
@@ -98,4 +99,4 @@ def write_single_csv(df: DataFrame, folder: str) -> None:
     Meant for small results (a report), since one task writes every row.
     ``repartition(1)`` keeps the work before it parallel, unlike ``coalesce(1)``.
     """
-    _csv_writer(df.repartition(1)).csv(folder, header=False, sep=",")
+    csv_text_writer(df.repartition(1)).csv(folder, header=False, sep=",")

@@ -195,3 +195,27 @@ def test_enrolment_report_refuses_wrong_argument_count(capsys):
     assert main([]) == 2
     assert main(["a", "b"]) == 2
     assert "usage" in capsys.readouterr().err
+
+
+def test_merge_rewrites_only_touched_months(spark, workdir):
+    # Made-up readings in two months; the delivered line touches January only.
+    rows = READINGS + [("STN00000008", "20170301", "PRCP", "4", None, None, "N", None)]
+    readings = spark.createDataFrame(rows, OBSERVATIONS_SCHEMA)
+    cur = os.path.join(workdir, "cur")
+    weather_jobs.write_curated(weather.curate(readings), cur)
+    table = weather_jobs.declare_curated_table(
+        spark, cur, _db(), database_location=os.path.join(workdir, "db")
+    )
+    march_before = sorted(os.listdir(os.path.join(cur, "_month=2017-03")))
+    january_before = sorted(os.listdir(os.path.join(cur, "_month=2017-01")))
+    lines = spark.createDataFrame(
+        [(1, "late.csv", 1, "STN00000001,20170102,TMAX,1,,,N,")],
+        "line_id bigint, file_name string, line_no bigint, line string",
+    )
+    run = weather_jobs.merge_delivered_lines(spark, lines, readings, table, os.path.join(workdir, "m"))
+    assert sorted(os.listdir(os.path.join(cur, "_month=2017-03"))) == march_before
+    assert sorted(os.listdir(os.path.join(cur, "_month=2017-01"))) != january_before
+    got = {(r.station_identifier, str(r.observation_date)): r.MaxTemparature for r in run.curated.collect()}
+    assert got[("STN00000001", "2017-01-02")] == 15.1
+    assert got[("STN00000008", "2017-03-01")] == 0.0
+    assert len(got) == 6
