@@ -2,12 +2,19 @@
 
 Both parsers work on any DataFrame with a text column ``line`` (plus whatever
 identifies the line, such as ``line_id``, ``file_name`` and ``line_no``). They are
-plain projections and filters, so they stream as well as they batch and never
-shuffle.
+plain projections, so they stream as well as they batch and never shuffle.
+
+Each line is split or CSV-parsed exactly once. A filter on fields of a parsed
+struct would be pushed below the projection that parses it, and the optimizer
+would then repeat the parse for every field the filter reads. So the parsed
+value is wrapped in a one-element array, checked with a lambda, and exploded:
+a line that fails the check yields no row, and there is no filter to push.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +30,27 @@ FIELD_COUNT = "field_count"
 BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
 
+QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
+
+
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line") != "")
+
+
+def _when_valid(parsed: Column, reason: Callable[[Column], Column]) -> Column:
+    """``parsed`` once, as an array holding it when ``reason`` is null, else empty."""
+    return F.filter(F.array(parsed), lambda value: reason(value).isNull())
+
+
+def _reasons(parsed: Column, reason: Callable[[Column], Column]) -> Column:
+    """An array holding the rejection reason of ``parsed``, or empty when it is valid."""
+    return F.filter(F.transform(F.array(parsed), reason), lambda r: r.isNotNull())
+
+
+def _present(columns: Sequence[str], lines: DataFrame) -> list[str]:
+    return [c for c in columns if c in lines.columns]
+
+
 # --- daily reading lines: 8 fields, no quoting -------------------------------------
 
 
@@ -30,46 +58,44 @@ def _observation_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def observation_line_reason(line: Column | str = "line") -> Column:
-    """Why a reading line is rejected: ``field_count``, ``bad_date``, or null if valid.
+def observation_fields_reason(fields: Column) -> Column:
+    """Why split reading fields are rejected: ``field_count``, ``bad_date``, or null.
 
     A valid line splits at every comma into exactly 8 fields and its second field
     is an eight-digit ``yyyyMMdd`` day that exists.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    fields = _observation_fields(line)
-    return (
-        F.when(F.size(fields) != 8, F.lit(FIELD_COUNT))
-        .when(~is_compact_date(F.get(fields, 1)), F.lit(BAD_DATE))
+    return F.when(F.size(fields) != 8, F.lit(FIELD_COUNT)).when(
+        ~is_compact_date(F.get(fields, 1)), F.lit(BAD_DATE)
     )
 
 
-def parse_observation_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def parse_observation_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Valid reading lines as raw rows: ``keep`` columns, then the 8 text fields.
 
     Empty lines are skipped. An empty field becomes null; other text stays as it
     is, without trimming or case change. Lines with the same text each give a row.
     """
-    fields = _observation_fields(F.col("line"))
-    values = [
-        F.nullif(F.get(fields, i), F.lit("")).alias(name)
-        for i, name in enumerate(OBSERVATION_COLUMNS)
-    ]
+    valid = _when_valid(_observation_fields(F.col("line")), observation_fields_reason)
+    fields = F.col("_fields")
     return (
-        lines.where(F.col("line") != "")
-        .where(observation_line_reason().isNull())
-        .select(*keep, *values)
+        _non_empty(lines)
+        .select(*keep, F.explode(valid).alias("_fields"))
+        .select(
+            *keep,
+            *[
+                F.nullif(F.get(fields, i), F.lit("")).alias(name)
+                for i, name in enumerate(OBSERVATION_COLUMNS)
+            ],
+        )
     )
 
 
-def quarantine_observation_lines(lines: DataFrame) -> DataFrame:
+def quarantine_observation_lines(
+    lines: DataFrame, keep: Sequence[str] = QUARANTINE_COLUMNS
+) -> DataFrame:
     """Non-empty reading lines that fail validation, unchanged, with their reason."""
-    return (
-        lines.where(F.col("line") != "")
-        .withColumn("reason", observation_line_reason())
-        .where(F.col("reason").isNotNull())
-        .select("line_id", "file_name", "line_no", "line", "reason")
-    )
+    reasons = _reasons(_observation_fields(F.col("line")), observation_fields_reason)
+    return _non_empty(lines).select(*_present(keep, lines), F.explode(reasons).alias("reason"))
 
 
 # --- enrolment lines: 14 comma-separated fields, double quotes around commas -------
@@ -99,13 +125,7 @@ def enrolment_line_reason(record: Column) -> Column:
     )
 
 
-def _with_enrolment_record(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line") != "").withColumn(
-        "_record", _enrolment_record(F.col("line"))
-    )
-
-
-def parse_enrolment_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_enrolment_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Well-formed enrolment lines as typed rows (``keep`` columns, then the 14 fields).
 
     Well formed: exactly 14 fields, and age, cards generated and rejections each
@@ -115,18 +135,22 @@ def parse_enrolment_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     verbatim. The validity test reads every field whatever is selected later, so
     the result does not depend on the projection (unlike ``DROPMALFORMED``).
     """
-    parsed = _with_enrolment_record(lines)
+    valid = _when_valid(_enrolment_record(F.col("line")), enrolment_line_reason)
     record = F.col("_record")
     values = [
         (whole_number_int(record[c]) if c in ENROLMENT_INT_COLUMNS else record[c]).alias(c)
         for c in ENROLMENT_COLUMNS
     ]
-    return parsed.where(enrolment_line_reason(record).isNull()).select(*keep, *values)
+    return (
+        _non_empty(lines)
+        .select(*keep, F.explode(valid).alias("_record"))
+        .select(*keep, *values)
+    )
 
 
-def quarantine_enrolment_lines(lines: DataFrame) -> DataFrame:
+def quarantine_enrolment_lines(
+    lines: DataFrame, keep: Sequence[str] = QUARANTINE_COLUMNS
+) -> DataFrame:
     """Non-empty enrolment lines the fixed-schema read drops, unchanged, with the reason."""
-    parsed = _with_enrolment_record(lines).withColumn(
-        "reason", enrolment_line_reason(F.col("_record"))
-    )
-    return parsed.where(F.col("reason").isNotNull()).drop("_record")
+    reasons = _reasons(_enrolment_record(F.col("line")), enrolment_line_reason)
+    return _non_empty(lines).select(*_present(keep, lines), F.explode(reasons).alias("reason"))
