@@ -12,7 +12,9 @@ Every plan here reads the raw readings (eight text columns) and is a pure
 * Values are read leniently: a decimal number with white space around it, other
   text and null count as missing (a sum of none is null).
 * Dates are parsed after aggregation, once per station-day, and only for the nine
-  codes, so readings of other elements can never fail the job.
+  codes, so readings of other elements can never fail the job. The strict check
+  raises when the date is computed; a plan that never reads the date (a bare
+  row count) does not evaluate it.
 * Sums are divided, narrowed to 32-bit float and rounded half up to two places,
   matching a stored ``float`` column read back as a rounded double.
 """
@@ -31,7 +33,6 @@ from fieldbook.schemas import (
     ELEMENTS,
     ELEMENTS_BY_CODE,
     EXPORT_MEASURES,
-
     OBSERVATION_COLUMNS,
 )
 

@@ -343,3 +343,34 @@ def catalog_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not spark.catalog.databaseExists(DEFAULT_DATABASE):
         ensure_database(spark, DEFAULT_DATABASE, fresh_folder(spark, "weather-db"))
     return list_databases(spark)
+
+
+# --- data quality --------------------------------------------------------------------
+
+
+def observation_lines_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected reading lines counted per delivered file and reason."""
+    from fieldbook.plans.quality import rejected_line_counts
+
+    return rejected_line_counts(tables.observation_lines(spark, tables_dir))
+
+
+def weather_station_day_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-day-elements whose total adds up more than one reading."""
+    from fieldbook.plans.quality import repeated_readings
+
+    return repeated_readings(tables.observations(spark, tables_dir))
+
+
+def enrol_state_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State spellings that differ only by case or surrounding spaces."""
+    from fieldbook.plans.quality import name_variants
+
+    return name_variants(_enrolments(spark, tables_dir), "state")
+
+
+def enrol_registrar_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrar spellings that differ only by case or surrounding spaces."""
+    from fieldbook.plans.quality import name_variants
+
+    return name_variants(_enrolments(spark, tables_dir), "register")

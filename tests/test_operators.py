@@ -109,3 +109,20 @@ def test_rename_positional(spark):
 def test_union_all_keeps_duplicates(spark):
     a = spark.createDataFrame([(1,)], "x int")
     assert union_all([a, a, a]).count() == 3
+
+
+def test_pivot_discovered_equals_conditional_sums(spark):
+    from pyspark.sql import functions as F
+
+    from fieldbook.operators import conditional_sums, pivot_discovered
+
+    df = spark.createDataFrame(
+        [("s", "d1", "A", 1.0), ("s", "d1", "A", 2.0), ("s", "d1", "B", 5.0), ("t", "d2", "B", None)],
+        "k string, d string, c string, v double",
+    )
+    found = pivot_discovered(df, ["k", "d"], "c", F.sum("v"))
+    listed = pivot_discovered(df, ["k", "d"], "c", F.sum("v"), values=["A", "B"])
+    wide = conditional_sums(df, ["k", "d"], "c", "v", {"A": "A", "B": "B"})
+    want = sorted(map(tuple, wide.collect()), key=repr)
+    assert sorted(map(tuple, found.collect()), key=repr) == want
+    assert sorted(map(tuple, listed.collect()), key=repr) == want

@@ -66,7 +66,10 @@ def test_global_top_broadcasts_at_most_k_values(spark, small):
 
 
 def test_no_report_runs_python_per_row(spark, small):
-    names = [n for n in dir(reports) if n.startswith(("weather_", "enrol_", "observation", "csv_drop", "enrolment_"))]
+    names = [
+        n for n in dir(reports)
+        if n.startswith(("weather_", "enrol_", "observation", "csv_drop", "enrolment_", "union_all", "sql_over"))
+    ]
     for name in names:
         plan = _plan(getattr(reports, name)(spark, small))
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
