@@ -219,3 +219,11 @@ def test_merge_rewrites_only_touched_months(spark, workdir):
     assert got[("STN00000001", "2017-01-02")] == 15.1
     assert got[("STN00000008", "2017-03-01")] == 0.0
     assert len(got) == 6
+
+
+def test_table_listing_leaves_out_temporary_views(spark, workdir):
+    db = _db()
+    catalog.ensure_database(spark, db, os.path.join(workdir, "db"))
+    spark.range(1).createOrReplaceTempView("scratch_view")
+    weather_jobs.declare_raw_table(spark, os.path.join(workdir, "raw"), db)
+    assert [tuple(r) for r in catalog.list_tables(spark, db).collect()] == [(db, "weatherraw")]
