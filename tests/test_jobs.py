@@ -227,3 +227,19 @@ def test_table_listing_leaves_out_temporary_views(spark, workdir):
     spark.range(1).createOrReplaceTempView("scratch_view")
     weather_jobs.declare_raw_table(spark, os.path.join(workdir, "raw"), db)
     assert [tuple(r) for r in catalog.list_tables(spark, db).collect()] == [(db, "weatherraw")]
+
+
+def test_weather_command_line_declares_and_curates(spark, workdir, capsys):
+    from fieldbook.plans.weather_cli import main as weather_main
+
+    raw_dir = os.path.join(workdir, "raw")
+    weather_jobs.write_raw_readings(spark.createDataFrame(READINGS, OBSERVATIONS_SCHEMA), raw_dir)
+    db = _db()
+    out, export = os.path.join(workdir, "cur"), os.path.join(workdir, "export")
+    assert weather_main(["--database", db, "declare", "--raw-folder", raw_dir, "--curated-folder", out]) == 0
+    assert weather_main(["--database", db, "curate", "--output", out, "--export", export]) == 0
+    printed = capsys.readouterr().out
+    assert f"raw rows: {len(READINGS)}" in printed and "curated rows: 5" in printed
+    assert spark.table(f"{db}.weathercurated").count() == 5
+    lines = [line for part in _parts(export) for line in open(part).read().splitlines()]
+    assert len(lines) == 5 and all(len(line.split(",")) == 10 for line in lines)
