@@ -25,6 +25,9 @@ from fieldbook.sources.files import write_csv_parts
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m fieldbook.plans.weather_cli")
     parser.add_argument("--database", default=weather_jobs.DEFAULT_DATABASE)
+    parser.add_argument(
+        "--database-location", help="folder of the database when it is created (default: the warehouse)"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     declare = commands.add_parser("declare", help="declare the raw and curated tables and check them")
     declare.add_argument("--raw-folder", required=True)
@@ -35,10 +38,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def declare_and_check(spark: SparkSession, database: str, raw_folder: str, curated_folder: str) -> None:
+def declare_and_check(
+    spark: SparkSession,
+    database: str,
+    raw_folder: str,
+    curated_folder: str,
+    database_location: str | None = None,
+) -> None:
     """Declares both tables (if absent) and prints the checks: tables, schemas, previews, counts."""
-    raw = weather_jobs.declare_raw_table(spark, raw_folder, database)
-    curated = weather_jobs.declare_curated_table(spark, curated_folder, database)
+    raw = weather_jobs.declare_raw_table(spark, raw_folder, database, database_location=database_location)
+    curated = weather_jobs.declare_curated_table(
+        spark, curated_folder, database, database_location=database_location
+    )
     list_tables(spark, database).show(truncate=False)
     describe_columns(
         spark, [(weather_jobs.RAW_TABLE, raw), (weather_jobs.CURATED_TABLE, curated)]
@@ -49,13 +60,20 @@ def declare_and_check(spark: SparkSession, database: str, raw_folder: str, curat
     print("curated rows:", spark.table(curated).count())
 
 
-def curate_and_register(spark: SparkSession, database: str, output: str, export: str | None) -> None:
+def curate_and_register(
+    spark: SparkSession,
+    database: str,
+    output: str,
+    export: str | None,
+    database_location: str | None = None,
+) -> None:
     """Runs the curation job and, if asked, writes the date-ordered export."""
     run = weather_jobs.run_curation_job(
         spark,
         f"{database}.{weather_jobs.RAW_TABLE}",
         output,
         f"{database}.{weather_jobs.CURATED_TABLE}",
+        database_location,
     )
     print("raw rows:", run.raw_rows, "curated rows:", run.curated_rows)
     if export:
@@ -66,9 +84,11 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("weather-curation").getOrCreate()
     if args.command == "declare":
-        declare_and_check(spark, args.database, args.raw_folder, args.curated_folder)
+        declare_and_check(
+            spark, args.database, args.raw_folder, args.curated_folder, args.database_location
+        )
     else:
-        curate_and_register(spark, args.database, args.output, args.export)
+        curate_and_register(spark, args.database, args.output, args.export, args.database_location)
     return 0
 
 

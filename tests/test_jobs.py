@@ -236,8 +236,9 @@ def test_weather_command_line_declares_and_curates(spark, workdir, capsys):
     weather_jobs.write_raw_readings(spark.createDataFrame(READINGS, OBSERVATIONS_SCHEMA), raw_dir)
     db = _db()
     out, export = os.path.join(workdir, "cur"), os.path.join(workdir, "export")
-    assert weather_main(["--database", db, "declare", "--raw-folder", raw_dir, "--curated-folder", out]) == 0
-    assert weather_main(["--database", db, "curate", "--output", out, "--export", export]) == 0
+    where = ["--database", db, "--database-location", os.path.join(workdir, "db")]
+    assert weather_main([*where, "declare", "--raw-folder", raw_dir, "--curated-folder", out]) == 0
+    assert weather_main([*where, "curate", "--output", out, "--export", export]) == 0
     printed = capsys.readouterr().out
     assert f"raw rows: {len(READINGS)}" in printed and "curated rows: 5" in printed
     assert spark.table(f"{db}.weathercurated").count() == 5
