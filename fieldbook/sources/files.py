@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldbook.operators.reshape import rename_positional
-from fieldbook.sources.lines import parse_enrolment_lines
+from fieldbook.schemas import ENROLMENT_SCHEMA
+from fieldbook.sources.lines import parse_delimited_lines
 
 PathLike = str | Sequence[str]
 
@@ -60,14 +61,19 @@ def read_csv_inferred(
     return rename_positional(df, names)
 
 
-def read_enrolment_files(spark: SparkSession, paths: PathLike) -> DataFrame:
-    """Enrolment files read with the fixed 14-column schema, malformed lines dropped.
+def read_delimited_files(spark: SparkSession, paths: PathLike, schema: T.StructType) -> DataFrame:
+    """Headerless comma-separated files read with a fixed schema, malformed lines dropped.
 
-    Lines are read as text and parsed with :func:`parse_enrolment_lines`, so the
+    Lines are read as text and parsed with :func:`parse_delimited_lines`, so the
     same lines survive whichever columns are selected or counted afterwards.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(_paths(paths))
-    return parse_enrolment_lines(lines.withColumnRenamed("value", "line"))
+    return parse_delimited_lines(lines.withColumnRenamed("value", "line"), schema)
+
+
+def read_enrolment_files(spark: SparkSession, paths: PathLike) -> DataFrame:
+    """Enrolment files read with the fixed 14-column schema, malformed lines dropped."""
+    return read_delimited_files(spark, paths, ENROLMENT_SCHEMA)
 
 
 def read_csv(spark: SparkSession, paths: PathLike, schema: T.StructType | str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Validation of delivered text lines: typed rows for good lines, reasons for the rest.
 
-Both parsers work on any DataFrame with a text column ``line`` (plus whatever
+The parsers work on any DataFrame with a text column ``line`` (plus whatever
 identifies the line, such as ``line_id``, ``file_name`` and ``line_no``). They are
 plain projections, so they stream as well as they batch and never shuffle.
 
@@ -17,18 +17,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldbook.functions.dates import is_compact_date
-from fieldbook.functions.values import is_whole_number_or_null, whole_number_int
-from fieldbook.schemas import (
-    ENROLMENT_COLUMNS,
-    ENROLMENT_INT_COLUMNS,
-    OBSERVATION_COLUMNS,
-)
+from fieldbook.functions.values import WHOLE_NUMBER_PATTERN, decimal_value
+from fieldbook.schemas import ENROLMENT_SCHEMA, OBSERVATION_COLUMNS
 
 FIELD_COUNT = "field_count"
 BAD_DATE = "bad_date"
-BAD_NUMBER = "bad_number"
+BAD_VALUE = "bad_value"
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
 
@@ -98,49 +95,71 @@ def quarantine_observation_lines(
     return _non_empty(lines).select(*_present(keep, lines), F.explode(reasons).alias("reason"))
 
 
-# --- enrolment lines: 14 comma-separated fields, double quotes around commas -------
+# --- fixed-schema comma-separated lines, double quotes around commas -------------
 
 _CORRUPT = "_malformed_text"
-_TEXT_DDL = ", ".join(f"`{c}` string" for c in ENROLMENT_COLUMNS) + f", `{_CORRUPT}` string"
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _enrolment_record(line: Column) -> Column:
-    """The line split by Spark's CSV parser into 14 text fields.
+def _text_record(line: Column, schema: T.StructType) -> Column:
+    """The line split by Spark's CSV parser into one text field per schema column.
 
     The parser removes the quotes around a field that holds commas and marks a
     line with another field count in the corrupt-record field.
     """
+    ddl = ", ".join(f"`{f.name}` string" for f in schema.fields) + f", `{_CORRUPT}` string"
     return F.from_csv(
-        line,
-        _TEXT_DDL,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "nullValue": ""},
+        line, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "nullValue": ""}
     )
 
 
-def enrolment_line_reason(record: Column) -> Column:
-    """``field_count`` or ``bad_number`` for a parsed enrolment line, or null if well formed."""
-    numbers_ok = [is_whole_number_or_null(record[c]) for c in ENROLMENT_INT_COLUMNS]
-    return F.when(record[_CORRUPT].isNotNull(), F.lit(FIELD_COUNT)).when(
-        ~(numbers_ok[0] & numbers_ok[1] & numbers_ok[2]), F.lit(BAD_NUMBER)
-    )
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    """The field's text as ``data_type``, or null when it is not a value of that type.
 
+    Whole numbers must be ``-?[0-9]+`` within the type's range, decimals plain
+    decimal numbers, dates ``yyyy-MM-dd``; anything else goes through ``try_cast``.
+    """
+    if isinstance(data_type, T.StringType):
+        return text
+    if isinstance(data_type, _INTEGRAL):
+        return F.when(text.rlike(WHOLE_NUMBER_PATTERN), text.try_cast(data_type))
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return decimal_value(text).cast(data_type)
+    if isinstance(data_type, T.DateType):
+        return F.try_to_date(text, "yyyy-MM-dd")
+    return text.try_cast(data_type)
+
+
+def _record_reason(schema: T.StructType) -> Callable[[Column], Column]:
+    """``field_count`` or ``bad_value`` for a parsed record, or null if well formed."""
+
+    def reason(record: Column) -> Column:
+        typed = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+        fits = F.lit(True)
+        for f in typed:
+            fits = fits & (record[f.name].isNull() | _typed(record[f.name], f.dataType).isNotNull())
+        return F.when(record[_CORRUPT].isNotNull(), F.lit(FIELD_COUNT)).when(
+            ~fits, F.lit(BAD_VALUE)
+        )
 
-def parse_enrolment_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Well-formed enrolment lines as typed rows (``keep`` columns, then the 14 fields).
+    return reason
 
-    Well formed: exactly 14 fields, and age, cards generated and rejections each
-    empty or a whole number (optional minus) within 32-bit range. So a header line,
-    a 13- or 15-field line or text like ``x``, ``1.5``, ``NA`` or ``99999999999``
-    in those fields drops the line. Empty fields become null; other text is kept
-    verbatim. The validity test reads every field whatever is selected later, so
-    the result does not depend on the projection (unlike ``DROPMALFORMED``).
+
+def parse_delimited_lines(
+    lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Well-formed lines read with a fixed schema (``keep`` columns, then the fields).
+
+    A line is well formed when it has exactly one field per schema column (commas
+    inside a double-quoted field do not split it) and every non-empty field is a
+    value of its column's type. Empty fields become null; text is kept verbatim.
+    Malformed lines are dropped whatever is selected or counted afterwards,
+    unlike the CSV reader's ``DROPMALFORMED`` mode, whose result depends on the
+    columns it is asked for.
     """
-    valid = _when_valid(_enrolment_record(F.col("line")), enrolment_line_reason)
+    valid = _when_valid(_text_record(F.col("line"), schema), _record_reason(schema))
     record = F.col("_record")
-    values = [
-        (whole_number_int(record[c]) if c in ENROLMENT_INT_COLUMNS else record[c]).alias(c)
-        for c in ENROLMENT_COLUMNS
-    ]
+    values = [_typed(record[f.name], f.dataType).alias(f.name) for f in schema.fields]
     return (
         _non_empty(lines)
         .select(*keep, F.explode(valid).alias("_record"))
@@ -148,9 +167,30 @@ def parse_enrolment_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFra
     )
 
 
+def quarantine_delimited_lines(
+    lines: DataFrame, schema: T.StructType, keep: Sequence[str] = QUARANTINE_COLUMNS
+) -> DataFrame:
+    """Non-empty lines that :func:`parse_delimited_lines` drops, unchanged, with the reason."""
+    reasons = _reasons(_text_record(F.col("line"), schema), _record_reason(schema))
+    return _non_empty(lines).select(*_present(keep, lines), F.explode(reasons).alias("reason"))
+
+
+# --- enrolment lines: the 14 enrolment fields ---------------------------------------
+
+
+def parse_enrolment_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Well-formed enrolment lines as typed rows (``keep`` columns, then the 14 fields).
+
+    Well formed: exactly 14 fields, and age, cards generated and rejections each
+    empty or a whole number (optional minus) within 32-bit range. So a header line,
+    a 13- or 15-field line or text like ``x``, ``1.5``, ``NA`` or ``99999999999``
+    in those fields drops the line.
+    """
+    return parse_delimited_lines(lines, ENROLMENT_SCHEMA, keep)
+
+
 def quarantine_enrolment_lines(
     lines: DataFrame, keep: Sequence[str] = QUARANTINE_COLUMNS
 ) -> DataFrame:
     """Non-empty enrolment lines the fixed-schema read drops, unchanged, with the reason."""
-    reasons = _reasons(_enrolment_record(F.col("line")), enrolment_line_reason)
-    return _non_empty(lines).select(*_present(keep, lines), F.explode(reasons).alias("reason"))
+    return quarantine_delimited_lines(lines, ENROLMENT_SCHEMA, keep)

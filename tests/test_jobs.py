@@ -244,3 +244,29 @@ def test_weather_command_line_declares_and_curates(spark, workdir, capsys):
     assert spark.table(f"{db}.weathercurated").count() == 5
     lines = [line for part in _parts(export) for line in open(part).read().splitlines()]
     assert len(lines) == 5 and all(len(line.split(",")) == 10 for line in lines)
+
+
+def test_read_delimited_files_drops_malformed_lines(spark, workdir):
+    from pyspark.sql import types as T
+
+    src = os.path.join(workdir, "csv")
+    os.makedirs(src)
+    # Made-up file with good, short, long and badly typed lines.
+    with open(os.path.join(src, "part.csv"), "w") as fh:
+        fh.write('a,1,2\nb,1\nc,1,2,3\nd,x,2\ne,,2\n"f,g",3,4\n')
+    schema = T.StructType(
+        [T.StructField("k", T.StringType()), T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())]
+    )
+    df = files.read_delimited_files(spark, src, schema)
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted([("a", 1, 2), ("e", None, 2), ("f,g", 3, 4)], key=repr)
+    assert df.count() == 3 and df.select("b").count() == 3
+
+
+def test_read_csv_inferred_names_columns_by_position(spark, workdir):
+    src = os.path.join(workdir, "inferred")
+    os.makedirs(src)
+    with open(os.path.join(src, "part.csv"), "w") as fh:
+        fh.write("x,1,2.5\ny,2,3.5\n")
+    df = files.read_csv_inferred(spark, src, ["name", "count"])
+    assert df.columns == ["name", "count", "_c2"]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "double"]

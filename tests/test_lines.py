@@ -43,8 +43,8 @@ def test_enrolment_lines_match_python_csv(spark):
     assert got == want
     assert len(got) == 3
     bad = {r.line_id: r.reason for r in L.quarantine_enrolment_lines(df).collect()}
-    assert bad == {1: "bad_number", 3: "field_count", 4: "field_count", 5: "bad_number",
-                   6: "bad_number", 7: "bad_number", 8: "bad_number", 11: "bad_number"}
+    assert bad == {1: "bad_value", 3: "field_count", 4: "field_count", 5: "bad_value",
+                   6: "bad_value", 7: "bad_value", 8: "bad_value", 11: "bad_value"}
 
 
 def test_malformed_drop_is_projection_independent(spark):
@@ -91,3 +91,39 @@ def test_observation_fields_verbatim(spark):
     assert [tuple(r) for r in rows] == [(1, " XA1", "20170101", "prcp", " 5 ", None, None, "N", None)]
     reasons = {r.line_id: r.reason for r in L.quarantine_observation_lines(df).collect()}
     assert reasons == {2: "field_count", 4: "bad_date"}
+
+
+def test_fixed_schema_drop_is_the_same_for_every_projection(spark):
+    from pyspark.sql import types as T
+
+    # Made-up lines: a good one, a short one, a long one, a bad number and an empty number.
+    schema = T.StructType(
+        [T.StructField("k", T.StringType()), T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())]
+    )
+    df = _lines_df(spark, ["a,1,2", "b,1", "c,1,2,3", "d,x,2", "e,,2"])
+    parsed = L.parse_delimited_lines(df, schema)
+    assert sorted(tuple(r) for r in parsed.collect()) == [("a", 1, 2), ("e", None, 2)]
+    assert parsed.count() == 2
+    assert sorted(r.k for r in parsed.select("k").collect()) == ["a", "e"]
+    reasons = {r.line: r.reason for r in L.quarantine_delimited_lines(df, schema).collect()}
+    assert reasons == {"b,1": "field_count", "c,1,2,3": "field_count", "d,x,2": "bad_value"}
+
+
+def test_fixed_schema_types(spark):
+    from pyspark.sql import types as T
+    import datetime
+
+    schema = T.StructType(
+        [
+            T.StructField("n", T.LongType()),
+            T.StructField("x", T.DoubleType()),
+            T.StructField("d", T.DateType()),
+        ]
+    )
+    df = _lines_df(spark, ["12345678901,2.5,2017-01-02", "1, 3 ,2017-01-02", "1,2,2017-02-30", "1,NaN,2017-01-01", "-1,.5,"])
+    got = [tuple(r) for r in L.parse_delimited_lines(df, schema, keep=("line_id",)).orderBy("line_id").collect()]
+    assert got == [
+        (1, 12345678901, 2.5, datetime.date(2017, 1, 2)),
+        (2, 1, 3.0, datetime.date(2017, 1, 2)),
+        (5, -1, 0.5, None),
+    ]
