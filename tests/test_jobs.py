@@ -270,3 +270,12 @@ def test_read_csv_inferred_names_columns_by_position(spark, workdir):
     df = files.read_csv_inferred(spark, src, ["name", "count"])
     assert df.columns == ["name", "count", "_c2"]
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "int", "double"]
+
+
+def test_sql_over_view_leaves_session_views_alone(spark):
+    spark.createDataFrame([("mine",)], "x string").createOrReplaceTempView("numbers")
+    df = spark.range(5)
+    result = catalog.sql_over_view(spark, df, "numbers", "SELECT sum(id) AS total FROM numbers")
+    assert result.first().total == 10
+    assert [r.x for r in spark.table("numbers").collect()] == ["mine"]
+    assert result.first().total == 10
