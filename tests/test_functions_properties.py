@@ -82,3 +82,11 @@ def test_compact_dates(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(parse_compact_date("d")).collect()]
     assert got == [_day(t) for t in texts]
+
+
+def test_compact_dates_every_month_and_day_text(spark):
+    years = ["0001", "1582", "1900", "2000", "2016", "2017", "2100", "9999"]
+    texts = [f"{y}{m:02d}{d:02d}" for y in years for m in range(100) for d in range(100)]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = {r.d: r.p for r in df.select("d", parse_compact_date("d").alias("p")).collect()}
+    assert got == {t: _day(t) for t in texts}
