@@ -289,3 +289,20 @@ SELECT state,
 FROM enrolments
 GROUP BY state
 """
+
+
+def rejection_rate_by_agency(enrolments: DataFrame) -> DataFrame:
+    """Per state and enrolment agency: cards, rejections and the share of applications rejected.
+
+    Applications are cards generated plus rejections (nulls count as 0);
+    ``rejection_percentage`` is rejections times 100 over applications, null when
+    there are none.
+    """
+    totals = enrolments.groupBy("state", "private_agency").agg(
+        F.coalesce(F.sum(GENERATED), F.lit(0)).alias("generated"),
+        F.coalesce(F.sum(REJECTED), F.lit(0)).alias("rejected"),
+    )
+    applications = F.col("generated") + F.col("rejected")
+    return totals.withColumn(
+        "rejection_percentage", F.try_divide(F.col("rejected") * 100, applications)
+    )

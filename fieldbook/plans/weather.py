@@ -209,3 +209,23 @@ def with_parsed_dates(observations: DataFrame, strict: bool = False) -> DataFram
     )
 
 
+
+
+def monthly_station_totals(observations: DataFrame) -> DataFrame:
+    """Per station, month and element: the month's total and how many days reported it.
+
+    Built on the daily element totals (one scan, one shuffle for the days, one
+    for the months): ``month`` is the ``yyyy-MM`` of the day text (null when the
+    text is not a valid day), ``monthly_total`` the sum of the scaled daily
+    totals rounded half up to 2 places (null when no day had a number),
+    ``days_reported`` the days with a numeric total, ``days_with_readings`` the
+    days with any reading of the element.
+    """
+    daily = daily_element_totals(observations).withColumn(
+        "month", F.date_format(parse_compact_date(DATE), "yyyy-MM")
+    )
+    return daily.groupBy(STATION, "month", "weather_category").agg(
+        F.round(F.sum(F.col("calculation_result").cast("double")), 2).alias("monthly_total"),
+        F.count("calculation_result").alias("days_reported"),
+        F.count(F.lit(1)).alias("days_with_readings"),
+    )

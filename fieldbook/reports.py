@@ -374,3 +374,13 @@ def enrol_registrar_name_variants(spark: SparkSession, tables_dir: str) -> DataF
     from fieldbook.plans.quality import name_variants
 
     return name_variants(_enrolments(spark, tables_dir), "register")
+
+
+def weather_monthly_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, month and element: monthly total and days reported."""
+    return weather.monthly_station_totals(tables.observations(spark, tables_dir))
+
+
+def enrol_rejection_rate_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and enrolment agency: share of applications rejected."""
+    return enrol.rejection_rate_by_agency(_enrolments(spark, tables_dir))
