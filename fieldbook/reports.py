@@ -334,16 +334,6 @@ def csv_sink_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, folder, EXPORT_SCHEMA)
 
 
-def catalog_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Creates the weather database if absent and lists the session's databases."""
-    from fieldbook.plans.weather_jobs import DEFAULT_DATABASE
-    from fieldbook.session import fresh_folder
-    from fieldbook.sources.catalog import ensure_database, list_databases
-
-    if not spark.catalog.databaseExists(DEFAULT_DATABASE):
-        ensure_database(spark, DEFAULT_DATABASE, fresh_folder(spark, "weather-db"))
-    return list_databases(spark)
-
 
 # --- data quality --------------------------------------------------------------------
 
