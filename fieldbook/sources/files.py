@@ -23,22 +23,22 @@ def read_lines(spark: SparkSession, paths: PathLike, numbered: bool = False) ->
     """Every line of every file under ``paths`` (folders are searched recursively).
 
     Gzipped files are decompressed by the reader; each gzip file is one task, so
-    parallelism comes from many files. Columns: ``file_name`` and ``line``.
-    With ``numbered`` each file is read whole and split, which adds the 1-based
-    ``line_no`` exactly but needs every file to fit in one task's memory.
+    parallelism comes from many files. Columns: ``file_name`` (the base name),
+    ``file_path`` (unique even when two folders hold files of the same name) and
+    ``line``. With ``numbered`` each file is read whole and split, which adds the
+    1-based ``line_no`` exactly but needs every file to fit in one task's memory.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
+    name = F.col("_metadata.file_name").alias("file_name")
+    path = F.col("_metadata.file_path").alias("file_path")
     if not numbered:
-        return reader.text(_paths(paths)).select(
-            F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-        )
+        return reader.text(_paths(paths)).select(name, path, F.col("value").alias("line"))
     whole = reader.text(_paths(paths), wholetext=True)
     # A file's last line break ends its last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return whole.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+        name, path, F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
+    ).select("file_name", "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def read_csv_inferred(

@@ -146,8 +146,8 @@ def test_read_lines_numbers_lines_of_gzipped_and_plain_files(spark, workdir):
     os.makedirs(root)
     with gzip.open(os.path.join(root, "daily_2018_0000001.csv.gz"), "wt") as fh:
         fh.write("a,1\nb,2\n\nc,3\n")
-    with open(os.path.join(root, "update_2017_0000001.csv"), "w") as fh:
-        fh.write("x,9\ny,8")
+    with open(os.path.join(root, "update_2017_0000001.csv"), "w", newline="") as fh:
+        fh.write("x,9\r\ny,8")
     for numbered in (True, False):
         df = files.read_lines(spark, os.path.join(workdir, "tree"), numbered=numbered)
         got = sorted((r.file_name, r.line) for r in df.collect())
@@ -279,3 +279,16 @@ def test_sql_over_view_leaves_session_views_alone(spark):
     assert result.first().total == 10
     assert [r.x for r in spark.table("numbers").collect()] == ["mine"]
     assert result.first().total == 10
+
+
+def test_read_lines_keeps_same_named_files_apart(spark, workdir):
+    for year in ("2017", "2018"):
+        folder = os.path.join(workdir, "tree", year)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "daily.csv"), "w") as fh:
+            fh.write(f"line of {year}\n")
+    df = files.read_lines(spark, os.path.join(workdir, "tree"), numbered=True)
+    rows = df.collect()
+    assert {r.file_name for r in rows} == {"daily.csv"}
+    assert len({r.file_path for r in rows}) == 2
+    assert sorted(r.line for r in rows) == ["line of 2017", "line of 2018"]
