@@ -10,9 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbook.operators.reshape import union_all as stack
 from fieldbook.plans import enrolment as enrol
-from fieldbook.plans import weather
+from fieldbook.plans import quality, weather
+from fieldbook.plans.weather_jobs import roundtrip_curated
+from fieldbook.schemas import ELEMENT_CODES, EXPORT_SCHEMA
+from fieldbook.session import fresh_folder
 from fieldbook.sources import lines, tables
+from fieldbook.sources.catalog import sql_over_view as run_sql
+from fieldbook.sources.files import read_csv, write_csv_parts, write_single_csv
 
 # --- weather: single-element daily totals -------------------------------------------
 
@@ -278,9 +284,6 @@ def curated_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The files and a fresh database live under the session's shared folder.
     """
-    from fieldbook.plans.weather_jobs import roundtrip_curated
-    from fieldbook.session import fresh_folder
-
     root = fresh_folder(spark, "curated-roundtrip")
     database = "weather_" + root.rsplit("-", 1)[-1]
     curated = weather.curate(tables.observations(spark, tables_dir))
@@ -298,25 +301,17 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     Kept to show the equivalence; :func:`weather_long` computes the same rows in one
     scan and one shuffle instead of nine.
     """
-    from fieldbook.operators.reshape import union_all as stack
-    from fieldbook.schemas import ELEMENT_CODES
-
     observations = tables.observations(spark, tables_dir)
     return stack(weather.element_day_totals(observations, code) for code in ELEMENT_CODES)
 
 
 def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state totals computed by SQL over a temporary view of the enrolments."""
-    from fieldbook.sources.catalog import sql_over_view as run_sql
-
     return run_sql(spark, _enrolments(spark, tables_dir), "enrolments", enrol.STATE_TOTALS_SQL)
 
 
 def csv_sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top rows per state saved as one headerless CSV file, read back with their schema."""
-    from fieldbook.session import fresh_folder
-    from fieldbook.sources.files import read_csv, write_single_csv
-
     result = enrol.top_rows_per_state(_enrolments(spark, tables_dir))
     folder = fresh_folder(spark, "single-csv")
     write_single_csv(result, folder)
@@ -325,45 +320,32 @@ def csv_sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_sink_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported curated rows saved as one CSV part per partition, read back."""
-    from fieldbook.schemas import EXPORT_SCHEMA
-    from fieldbook.session import fresh_folder
-    from fieldbook.sources.files import read_csv, write_csv_parts
-
     folder = fresh_folder(spark, "parallel-csv")
     write_csv_parts(weather.export_rows(weather.curate(tables.observations(spark, tables_dir))), folder)
     return read_csv(spark, folder, EXPORT_SCHEMA)
 
 
-
 # --- data quality --------------------------------------------------------------------
 
 
 def observation_lines_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected reading lines counted per delivered file and reason."""
-    from fieldbook.plans.quality import rejected_line_counts
-
-    return rejected_line_counts(tables.observation_lines(spark, tables_dir))
+    return quality.rejected_line_counts(tables.observation_lines(spark, tables_dir))
 
 
 def weather_station_day_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-day-elements whose total adds up more than one reading."""
-    from fieldbook.plans.quality import repeated_readings
-
-    return repeated_readings(tables.observations(spark, tables_dir))
+    return quality.repeated_readings(tables.observations(spark, tables_dir))
 
 
 def enrol_state_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State spellings that differ only by case or surrounding spaces."""
-    from fieldbook.plans.quality import name_variants
-
-    return name_variants(_enrolments(spark, tables_dir), "state")
+    return quality.name_variants(_enrolments(spark, tables_dir), "state")
 
 
 def enrol_registrar_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registrar spellings that differ only by case or surrounding spaces."""
-    from fieldbook.plans.quality import name_variants
-
-    return name_variants(_enrolments(spark, tables_dir), "register")
+    return quality.name_variants(_enrolments(spark, tables_dir), "register")
 
 
 def weather_monthly_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
