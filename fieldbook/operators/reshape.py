@@ -63,5 +63,6 @@ def pivot_discovered(
     the distinct categories, which must be few.
     """
     grouped = df.groupBy(*keys)
-    pivoted = grouped.pivot(category, list(values)) if values is not None else grouped.pivot(category)
-    return pivoted.agg(aggregate)
+    if values is None:
+        return grouped.pivot(category).agg(aggregate)
+    return grouped.pivot(category, list(values)).agg(aggregate)

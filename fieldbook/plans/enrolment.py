@@ -178,7 +178,9 @@ def top_female_rejections(enrolments: DataFrame, k: int = 3) -> DataFrame:
     return dense_rank_top(kept, "aadhaar_rejected_count", k, within=["state"])
 
 
-def _acceptance(df: DataFrame, generated: str, rejected: str, accepted: str, percentage: str) -> DataFrame:
+def _acceptance(
+    df: DataFrame, generated: str, rejected: str, accepted: str, percentage: str
+) -> DataFrame:
     """accepted = |generated - rejected|; percentage = |accepted / generated| * 100.
 
     Null when the divisor is 0 or null; above 100 when rejections exceed twice the

@@ -26,10 +26,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m fieldbook.plans.weather_cli")
     parser.add_argument("--database", default=weather_jobs.DEFAULT_DATABASE)
     parser.add_argument(
-        "--database-location", help="folder of the database when it is created (default: the warehouse)"
+        "--database-location",
+        help="folder of the database when it is created (default: the warehouse)",
     )
     commands = parser.add_subparsers(dest="command", required=True)
-    declare = commands.add_parser("declare", help="declare the raw and curated tables and check them")
+    declare = commands.add_parser(
+        "declare", help="declare the raw and curated tables and check them"
+    )
     declare.add_argument("--raw-folder", required=True)
     declare.add_argument("--curated-folder", required=True)
     curate = commands.add_parser("curate", help="curate the raw table into a folder")
@@ -46,7 +49,9 @@ def declare_and_check(
     database_location: str | None = None,
 ) -> None:
     """Declares both tables (if absent) and prints the checks: tables, schemas, previews, counts."""
-    raw = weather_jobs.declare_raw_table(spark, raw_folder, database, database_location=database_location)
+    raw = weather_jobs.declare_raw_table(
+        spark, raw_folder, database, database_location=database_location
+    )
     curated = weather_jobs.declare_curated_table(
         spark, curated_folder, database, database_location=database_location
     )

@@ -330,7 +330,8 @@ def csv_sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_sink_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported curated rows saved as one CSV part per partition, read back."""
     folder = fresh_folder(spark, "parallel-csv")
-    write_csv_parts(weather.export_rows(weather.curate(tables.observations(spark, tables_dir))), folder)
+    curated = weather.curate(tables.observations(spark, tables_dir))
+    write_csv_parts(weather.export_rows(curated), folder)
     return read_csv(spark, folder, EXPORT_SCHEMA)
 
 
