@@ -366,3 +366,55 @@ def weather_monthly_station_summary(spark: SparkSession, tables_dir: str) -> Dat
 def enrol_rejection_rate_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state and enrolment agency: share of applications rejected."""
     return enrol.rejection_rate_by_agency(_enrolments(spark, tables_dir))
+
+
+# --- command line --------------------------------------------------------------------
+
+
+def available() -> dict[str, object]:
+    """Every report of this module by name."""
+    return {
+        name: fn
+        for name, fn in globals().items()
+        if callable(fn)
+        and getattr(fn, "__module__", None) == __name__
+        and not name.startswith("_")
+        and name not in ("available", "main")
+    }
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m fieldbook.reports NAME TABLES_DIR OUTPUT [--format csv|parquet]``.
+
+    Runs one report over the tables folder and replaces ``OUTPUT`` with its rows
+    (headerless CSV with text kept verbatim, or Parquet). ``--list`` prints the
+    report names.
+    """
+    import argparse
+    import sys
+
+    parser = argparse.ArgumentParser(prog="python -m fieldbook.reports")
+    parser.add_argument("--list", action="store_true", help="print the report names")
+    parser.add_argument("name", nargs="?")
+    parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("output", nargs="?")
+    parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    args = parser.parse_args(sys.argv[1:] if argv is None else argv)
+    reports = available()
+    if args.list:
+        print("\n".join(sorted(reports)))
+        return 0
+    if not (args.name and args.tables_dir and args.output) or args.name not in reports:
+        parser.print_usage(sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName(f"report-{args.name}").getOrCreate()
+    result = reports[args.name](spark, args.tables_dir)
+    if args.format == "parquet":
+        result.write.mode("overwrite").parquet(args.output)
+    else:
+        write_csv_parts(result, args.output)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -292,3 +292,16 @@ def test_read_lines_keeps_same_named_files_apart(spark, workdir):
     assert {r.file_name for r in rows} == {"daily.csv"}
     assert len({r.file_path for r in rows}) == 2
     assert sorted(r.line for r in rows) == ["line of 2017", "line of 2018"]
+
+
+def test_report_command_line_runs_any_report(spark, data_root, workdir, capsys):
+    from fieldbook.reports import main as report_main
+
+    assert report_main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "weather_curated" in listed and "enrol_top_states" in listed and "main" not in listed
+    out = os.path.join(workdir, "states")
+    tables_dir = os.path.join(data_root, "sf0.001")
+    assert report_main(["enrol_top_states", tables_dir, out, "--format", "parquet"]) == 0
+    assert spark.read.parquet(out).count() >= 3
+    assert report_main(["no_such_report", tables_dir, out]) == 2
