@@ -305,3 +305,25 @@ def test_report_command_line_runs_any_report(spark, data_root, workdir, capsys):
     assert report_main(["enrol_top_states", tables_dir, out, "--format", "parquet"]) == 0
     assert spark.read.parquet(out).count() >= 3
     assert report_main(["no_such_report", tables_dir, out]) == 2
+
+
+def test_merge_does_not_read_untouched_months(spark, workdir):
+    rows = READINGS + [("STN00000008", "20170301", "PRCP", "4", None, None, "N", None)]
+    readings = spark.createDataFrame(rows, OBSERVATIONS_SCHEMA)
+    cur = os.path.join(workdir, "cur")
+    weather_jobs.write_curated(weather.curate(readings), cur)
+    table = weather_jobs.declare_curated_table(
+        spark, cur, _db(), database_location=os.path.join(workdir, "db")
+    )
+    store = os.path.join(workdir, "m")
+    ddl = "line_id bigint, file_name string, line_no bigint, line string"
+    first = spark.createDataFrame([(1, "late1.csv", 1, "STN00000001,20170102,TMAX,1,,,N,")], ddl)
+    weather_jobs.merge_delivered_lines(spark, first, readings, table, store)
+    # Made-up damage: a file that is not Parquet among March's stored sums.
+    with open(os.path.join(store, "base_sums", "_month=2017-03", "part-damaged.parquet"), "w") as fh:
+        fh.write("not parquet")
+    second = spark.createDataFrame([(2, "late2.csv", 1, "STN00000001,20170102,TMAX,2,,,N,")], ddl)
+    run = weather_jobs.merge_delivered_lines(spark, second, readings, table, store)
+    got = {(r.station_identifier, str(r.observation_date)): r.MaxTemparature for r in run.curated.collect()}
+    assert got[("STN00000001", "2017-01-02")] == 15.3
+    assert got[("STN00000008", "2017-03-01")] == 0.0
