@@ -86,6 +86,7 @@ def curate_and_register(
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Runs the ``declare`` or ``curate`` command; returns the exit status."""
     args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("weather-curation").getOrCreate()
     if args.command == "declare":

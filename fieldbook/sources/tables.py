@@ -16,16 +16,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw daily readings: eight text columns, one reading per row, unchecked."""
     return read_table(spark, tables_dir, OBSERVATIONS)
 
 
 def observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered reading lines: ``line_id``, ``file_name``, ``line_no`` and the ``line`` text."""
     return read_table(spark, tables_dir, OBSERVATION_LINES)
 
 
 def enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed enrolment report rows (see :data:`fieldbook.schemas.ENROLMENT_SCHEMA`)."""
     return read_table(spark, tables_dir, ENROLMENTS)
 
 
 def enrolment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered enrolment lines: ``line_id``, ``file_name``, ``line_no`` and the ``line`` text."""
     return read_table(spark, tables_dir, ENROLMENT_LINES)
