@@ -46,16 +46,22 @@ def read_csv_inferred(
     paths: PathLike,
     names: Sequence[str],
     sampling_ratio: float = 1.0,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """Headerless comma-separated files with column types inferred by the reader.
 
     Columns are then named by position (surplus names ignored). Inference costs an
     extra pass over the sampled share of the data and a single bad value turns a
     numeric column into text, so fixed-schema reads are preferred in production.
+    ``mode`` is the CSV reader's: ``PERMISSIVE`` keeps every line, while
+    ``DROPMALFORMED`` drops lines that do not fit the inferred types, but which
+    lines it drops can depend on the columns later selected;
+    :func:`read_delimited_files` drops the same lines for every projection.
     """
     df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("samplingRatio", sampling_ratio)
+        .option("mode", mode)
         .csv(_paths(paths), header=False, inferSchema=True, sep=",")
     )
     return rename_positional(df, names)

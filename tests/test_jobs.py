@@ -327,3 +327,15 @@ def test_merge_does_not_read_untouched_months(spark, workdir):
     got = {(r.station_identifier, str(r.observation_date)): r.MaxTemparature for r in run.curated.collect()}
     assert got[("STN00000001", "2017-01-02")] == 15.3
     assert got[("STN00000008", "2017-03-01")] == 0.0
+
+
+def test_read_csv_inferred_can_drop_lines_that_do_not_fit(spark, workdir):
+    src = os.path.join(workdir, "inferred_mode")
+    os.makedirs(src)
+    # Made-up file whose third line has one field too many.
+    with open(os.path.join(src, "part.csv"), "w") as fh:
+        fh.write("x,1\ny,2\nz,3,extra\n")
+    kept = files.read_csv_inferred(spark, src, ["name", "count"])
+    assert sorted(map(tuple, kept.collect())) == [("x", 1), ("y", 2), ("z", 3)]
+    dropped = files.read_csv_inferred(spark, src, ["name", "count"], mode="DROPMALFORMED")
+    assert sorted(map(tuple, dropped.collect())) == [("x", 1), ("y", 2)]
