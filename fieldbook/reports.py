@@ -380,6 +380,7 @@ def available() -> dict[str, object]:
         and getattr(fn, "__module__", None) == __name__
         and not name.startswith("_")
         and name not in ("available", "main")
+        and not name.startswith("save_")
     }
 
 
@@ -418,3 +419,34 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     raise SystemExit(main())
+
+
+# --- reports saved as files ----------------------------------------------------------
+
+
+def save_weather_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export written as headerless CSV parts in date order, read back in that order.
+
+    The folder is new, under the session's shared folder; part files follow one
+    another in date order.
+    """
+    folder = fresh_folder(spark, "weather-export")
+    write_csv_parts(weather_export(spark, tables_dir), folder)
+    written = read_csv(spark, folder, EXPORT_SCHEMA)
+    return written.orderBy("observation_date_format", "station_identifier")
+
+
+def save_enrol_top_rows_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 25 rows per state saved as one headerless CSV file, read back."""
+    result = enrol_top_rows_per_state(spark, tables_dir)
+    folder = fresh_folder(spark, "top-rows-per-state")
+    write_single_csv(result, folder)
+    return read_csv(spark, folder, result.schema)
+
+
+def save_enrol_top_female_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top female-rejection districts per state saved as one headerless CSV file, read back."""
+    result = enrol_top_female_rejections(spark, tables_dir)
+    folder = fresh_folder(spark, "female-rejections")
+    write_single_csv(result, folder)
+    return read_csv(spark, folder, result.schema)
