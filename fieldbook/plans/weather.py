@@ -229,3 +229,20 @@ def monthly_station_totals(observations: DataFrame) -> DataFrame:
         F.count("calculation_result").alias("days_reported"),
         F.count(F.lit(1)).alias("days_with_readings"),
     )
+
+
+def yearly_station_coverage(observations: DataFrame) -> DataFrame:
+    """Per station, year and element: how many days reported a number and how many had readings.
+
+    Built on the daily element totals: ``year`` is the ``yyyy`` of the day text
+    (null when the text is not a valid day), ``days_reported`` counts days whose
+    total is a number, ``days_with_readings`` days with any reading of the element.
+    It tells which stations can feed yearly summaries.
+    """
+    daily = daily_element_totals(observations).withColumn(
+        "year", F.year(parse_compact_date(DATE))
+    )
+    return daily.groupBy(STATION, "year", "weather_category").agg(
+        F.count("calculation_result").alias("days_reported"),
+        F.count(F.lit(1)).alias("days_with_readings"),
+    )

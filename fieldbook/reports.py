@@ -450,3 +450,8 @@ def save_enrol_top_female_rejections(spark: SparkSession, tables_dir: str) -> Da
     folder = fresh_folder(spark, "female-rejections")
     write_single_csv(result, folder)
     return read_csv(spark, folder, result.schema)
+
+
+def weather_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, year and element: days reported and days with readings."""
+    return weather.yearly_station_coverage(tables.observations(spark, tables_dir))
