@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from fieldbook.operators import (
     count_distinct_values,
     dense_rank_top,
@@ -126,3 +129,21 @@ def test_pivot_discovered_equals_conditional_sums(spark):
     want = sorted(map(tuple, wide.collect()), key=repr)
     assert sorted(map(tuple, found.collect()), key=repr) == want
     assert sorted(map(tuple, listed.collect()), key=repr) == want
+
+
+GROUPED_ROWS = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-3, 6))),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(GROUPED_ROWS, st.integers(1, 5))
+def test_top_k_operators_on_generated_rows(spark, pairs, k):
+    rows = [(g, v, i) for i, (g, v) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "g string, v int, i int")
+    got_rank = sorted(map(tuple, rank_top_rows(df, "v", k, within=["g"]).collect()), key=repr)
+    assert got_rank == _rank_brute(rows, k)
+    got_dense = sorted(map(tuple, dense_rank_top(df, "v", k).collect()), key=repr)
+    assert got_dense == _dense_brute(rows, k)
