@@ -6,6 +6,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from fieldbook.sources import lines as L
 from tests import brute
@@ -127,3 +129,28 @@ def test_fixed_schema_types(spark):
         (2, 1, 3.0, datetime.date(2017, 1, 2)),
         (5, -1, 0.5, None),
     ]
+
+
+# Made-up field values: text with spaces or commas, counts, junk and empty fields.
+TEXT_FIELD = st.sampled_from(["", "a", "b c", " d ", "x,y", "12", "NA"])
+NUMBER_FIELD = st.sampled_from(["", "12", "-3", "0", "2147483647", "1.5", "NA", "99999999999", "+4"])
+ENROLMENT_FIELDS = st.tuples(
+    st.lists(TEXT_FIELD, min_size=9, max_size=9),
+    st.lists(NUMBER_FIELD, min_size=3, max_size=3),
+    st.lists(TEXT_FIELD, min_size=2, max_size=2),
+    st.sampled_from([0, 0, 0, 1, -1]),
+).map(lambda t: (t[0] + t[1] + t[2] + ["z"] * t[3]) if t[3] >= 0 else (t[0] + t[1] + t[2])[:-1])
+
+
+def _line(fields):
+    return ",".join(f'"{f}"' if "," in f else f for f in fields)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ENROLMENT_FIELDS, min_size=1, max_size=25))
+def test_enrolment_parser_on_generated_lines(spark, lines):
+    texts = [_line(fields) for fields in lines]
+    df = _lines_df(spark, texts)
+    got = sorted((tuple(r)[1:] for r in L.parse_enrolment_lines(df, keep=("line_id",)).collect()), key=repr)
+    want = sorted((f for f in map(brute.enrolment_fields, texts) if f is not None), key=repr)
+    assert got == want
