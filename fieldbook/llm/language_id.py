@@ -144,8 +144,8 @@ def train(docs: DataFrame, *, max_docs: int = 200, max_chars: int = 20_000) -> L
     for language, rows in sizes.items():
         share = F.when(F.col("lang") == language, F.lit(max_docs / rows)).otherwise(share)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1e6
-    rows = usable.where(drawn).select("lang", "text").orderBy("lang", "text").toLocalIterator()
-    return fit([(r["lang"], r["text"]) for r in rows])
+    rows = usable.where(drawn).select("lang", "text").toArrow()
+    return fit(sorted(zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist())))
 
 
 class WordLabeller:

@@ -122,21 +122,22 @@ def grow_forest(rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int
     return IsolationForest(grown, max(1e-9, _mean_path(min(sample, max(2, len(rows))))))
 
 
-def _rates(columns: list[np.ndarray]) -> np.ndarray:
-    """Statistics that do not depend on the length of the text."""
-    words, characters, symbols, lines, repeats = (np.asarray(c, float) for c in columns)
-    some = np.maximum(words, 1)
-    return np.stack([characters / some, symbols / np.maximum(characters, 1), lines / some, repeats / some], axis=1)
+FOREST_STATISTICS = ("n_words", "word_chars", "n_symbols")
 
 
-def anomaly(forest: IsolationForest, *statistics: Column | str) -> Column:
-    """The forest's score of the five statistics, in the order of ``STATISTICS``."""
+def _rates(words: np.ndarray, characters: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Mean word length and share of symbols. Repetition is left to the fixed limits, which know it better."""
+    return np.stack([characters / np.maximum(words, 1), symbols / np.maximum(characters, 1)], axis=1)
+
+
+def anomaly(forest: IsolationForest) -> Column:
+    """The forest's score of a row that has the ``FOREST_STATISTICS``."""
 
     @F.arrow_udf("double")
-    def score(a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array, e: pa.Array) -> pa.Array:
-        return pa.array(forest.anomaly(_rates([x.to_numpy(zero_copy_only=False) for x in (a, b, c, d, e)])))
+    def score(words: pa.Array, characters: pa.Array, symbols: pa.Array) -> pa.Array:
+        return pa.array(forest.anomaly(_rates(*(c.to_numpy() for c in (words, characters, symbols)))))
 
-    return score(*(statistics or STATISTICS))
+    return score(*FOREST_STATISTICS)
 
 
 def calibrate(scored: DataFrame, bins: int = 1000) -> float:
@@ -173,8 +174,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, *, max_sample: int = 20_
     passed = known.where(~F.col("base_failed"))
     share = min(1.0, max_sample / max(1, passed.count()))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1e6
-    sample = passed.where(drawn).select(*STATISTICS).orderBy(*STATISTICS).toArrow()
-    forest = grow_forest(_rates([sample.column(name).to_numpy() for name in STATISTICS]))
+    sample = passed.where(drawn).select(*FOREST_STATISTICS).orderBy(*FOREST_STATISTICS).toArrow()
+    forest = grow_forest(_rates(*(column.to_numpy() for column in sample.columns)))
     scored = known.withColumn("anomaly", anomaly(forest))
     limit = calibrate(scored.where(~F.col("base_failed")).join(labels.select("doc_id", "quality"), "doc_id"))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < limit))

@@ -16,7 +16,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from typing import Iterator
+from typing import Iterator, NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -59,26 +59,43 @@ def _about(frame: DataFrame, key: str, rows: int) -> DataFrame:
     return frame.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < share * 1e6)
 
 
-def _matrix(rows: list, columns: np.ndarray) -> np.ndarray:
+class Counted(NamedTuple):
+    """A document's number of words, and its features with their counts."""
+
+    words: int
+    features: np.ndarray
+    counts: np.ndarray
+
+
+def _counted(table: pa.Table) -> list[Counted]:
+    rows = []
+    for batch in table.to_batches():
+        columns = [batch.column(name) for name in ("features", "counts")]
+        for i, words in enumerate(batch.column("words").to_pylist()):
+            rows.append(Counted(words, *(c[i].values.to_numpy() for c in columns)))
+    return rows
+
+
+def _matrix(rows: list[Counted], columns: np.ndarray) -> np.ndarray:
     """Scaled counts of the selected features, then the length and a constant."""
     out = np.zeros((len(rows), len(columns) + 2), np.float32)
     for i, row in enumerate(rows):
         size = math.sqrt(row.words + 1)
-        features = np.asarray(row.features, np.int64)
+        features = row.features
         if len(features) and len(columns):
             at = np.minimum(np.searchsorted(columns, features), len(columns) - 1)
             hit = columns[at] == features
-            out[i, at[hit]] = np.asarray(row.counts)[hit] / size
+            out[i, at[hit]] = row.counts[hit] / size
         out[i, -2:] = row.words / size / 10, 1 / size
     return out
 
 
-def _select(toxic: list, other: list, features: int) -> np.ndarray:
+def _select(toxic: list[Counted], other: list[Counted], features: int) -> np.ndarray:
     """The features whose share among toxic documents exceeds that elsewhere most clearly."""
     counts = []
     for rows in (toxic, other):
         ids, n = np.unique(
-            np.concatenate([np.asarray(r.features, np.int64) for r in rows] or [np.empty(0, np.int64)]),
+            np.concatenate([r.features for r in rows] or [np.empty(0, np.int64)]),
             return_counts=True,
         )
         counts.append((ids, n))
@@ -94,7 +111,7 @@ def _select(toxic: list, other: list, features: int) -> np.ndarray:
 
 
 def fit_matrix(
-    toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 200, decay: float = 1e-4
+    toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 200, decay: float = 1e-5
 ) -> np.ndarray:
     """Weights that minimise the non-negative positive-unlabelled risk (logistic loss)."""
     w = np.zeros(toxic.shape[1], np.float32)
@@ -119,7 +136,7 @@ def train(
     labels: DataFrame,
     *,
     max_toxic: int = 3000,
-    max_unlabelled: int = 6000,
+    max_unlabelled: int = 4000,
     features: int = 1500,
     prior: float | None = None,
 ) -> ToxicityModel:
@@ -136,9 +153,9 @@ def train(
         prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     toxic_ids = _about(known.where("toxic = 1").select("doc_id").distinct(), "doc_id", max_toxic)
     features_of = F.udf(count_features, "struct<words:int,features:array<long>,counts:array<int>>", useArrow=True)
-    kept = lambda frame: [r[0] for r in frame.select(features_of("text")).toLocalIterator()]
-    toxic = kept(texts.join(toxic_ids, "doc_id", "left_semi"))
-    other = kept(_about(texts, "doc_id", max_unlabelled))
+    counted = lambda frame: _counted(frame.select(features_of("text").alias("f")).select("f.*").toArrow())
+    toxic = counted(texts.join(toxic_ids, "doc_id", "left_semi"))
+    other = counted(_about(texts, "doc_id", max_unlabelled))
     if not toxic or not other:
         return ToxicityModel({}, 0.0, -0.1)
     columns = _select(toxic, other, features)
