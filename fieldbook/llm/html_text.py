@@ -167,7 +167,7 @@ def site_templates(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0
     sizes = pages.groupBy(_host("url").alias("host")).agg(F.count("*").alias("host_pages"))
     copies = site.groupBy("host", "b.branch", "b.content").agg(F.count("*").alias("n"))
     # log2 of the copies of a page's content, averaged over pages, against that of all pages
-    shared = F.sum(F.col("n") * F.log2("n")) / F.sum("n") / F.log2(F.sum("n"))
+    shared = F.sum(F.col("n") * F.log2("n")) / F.sum("n") / F.log2(F.greatest(F.sum("n"), F.lit(2)))
     branches = copies.groupBy("host", "branch").agg(F.sum("n").alias("on_pages"), (1 - shared).alias("importance"))
     template = (F.col("on_pages") >= F.greatest(F.lit(min_pages), min_share * F.col("host_pages"))) & (
         F.col("importance") < keep_from

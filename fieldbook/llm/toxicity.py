@@ -122,7 +122,7 @@ def fit_matrix(
         taken_for_toxic = toxic.T @ (as_toxic - 1) * (prior / len(toxic))
         clean_risk = -np.log1p(-as_other + 1e-7).mean() + prior * np.log1p(-as_toxic + 1e-7).mean()
         clean = other.T @ as_other / len(other) - toxic.T @ as_toxic * (prior / len(toxic))
-        gradient = taken_for_toxic + clean if clean_risk >= 0 else -clean
+        gradient = taken_for_toxic + (clean if clean_risk >= 0 else 0)
         gradient = gradient + decay * w
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
