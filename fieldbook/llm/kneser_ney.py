@@ -185,7 +185,8 @@ def grade_documents(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.
     spark = docs.sparkSession
     out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(held_out)) == 0
     ids = trusted.select("doc_id").distinct()
-    model = fit(docs.select("doc_id", "text").join(ids.where(~out), "doc_id", "left_semi"))
+    # sorted on both sides at every size: the list of trusted texts grows with the corpus
+    model = fit(docs.select("doc_id", "text").join(ids.where(~out).hint("merge"), "doc_id", "left_semi"))
     folder = fresh_folder(spark, "perplexities")
     docs.select("doc_id", "lang", perplexity("text", model).alias("perplexity")).write.parquet(folder)
     graded = spark.read.schema("doc_id long, lang string, perplexity double").parquet(folder)
