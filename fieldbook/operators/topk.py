@@ -38,8 +38,8 @@ def rank_top_rows(
     ``(group, value) -> rows``: a running sum of the counts of larger values.
     The histogram is a partial+final aggregate, so the shuffle carries one row per
     distinct value per map task, not the rows themselves. The rows are then kept
-    by a join with the at most ``k`` ranked values per group, which adaptive
-    execution broadcasts when its measured size is small. Ties are all kept, so a
+    by a broadcast of the at most ``k`` ranked values per group, so they are cut where
+    they are scanned; ``within`` should name groups as few as states or regions. Ties are all kept, so a
     group may give more than ``k`` rows, and repeated rows each appear.
     """
     within = list(within)
@@ -57,7 +57,7 @@ def rank_top_rows(
         .cast("int")
         .alias(rank_name),
     ).where(F.col(rank_name) <= k)
-    joined = df.join(ranked, _null_safe_match([(c, aliases[c]) for c in keys]), "inner")
+    joined = df.join(F.broadcast(ranked), _null_safe_match([(c, aliases[c]) for c in keys]), "inner")
     return joined.select(*df.columns, rank_name)
 
 

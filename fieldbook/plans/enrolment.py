@@ -105,6 +105,14 @@ def state_totals(enrolments: DataFrame) -> DataFrame:
     )
 
 
+def daily_registrations(enrolments: DataFrame) -> DataFrame:
+    """Cards generated and enrolments rejected per report day and state; null is a state."""
+    return enrolments.groupBy("date", "state").agg(
+        F.sum(GENERATED).alias("aadhaar_genderated_count"),
+        F.sum(REJECTED).alias("aadhaar_rejected_count"),
+    )
+
+
 def pincode_count(enrolments: DataFrame) -> DataFrame:
     """Distinct postal codes, null counted as one more."""
     return count_distinct_values(enrolments, "pincode", "unique_pincode")

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.plans import enrolment as enrol
-from fieldbook.sources.files import read_csv, read_enrolment_files, write_single_csv
+from fieldbook.sources.files import read_csv, read_enrolment_files, write_csv_parts, write_single_csv
 
 TOP_ROWS_FOLDER = "top_20_result"
 FEMALE_REJECTIONS_FOLDER = "female_rejected_result"
@@ -65,8 +65,9 @@ def run_enrolment_report(
         )
         if show:
             for title, plan in CHECKPOINTS:
-                print(title)
-                plan(enrolments).show(truncate=False)
+                folder = f"{output_root}/checkpoints/{title.lower().replace(' ', '_')}"
+                write_csv_parts(plan(enrolments), folder)
+                print(f"{title}: {folder}")
         female_folder = f"{output_root}/{FEMALE_REJECTIONS_FOLDER}"
         write_single_csv(enrol.top_female_rejections(enrolments), female_folder)
     finally:

@@ -7,6 +7,7 @@ SELECT station_identifier,
             THEN strftime(try_strptime(observation_date, '%Y%m%d'), '%Y-%m') END AS month,
        weather_category,
        ROUND(SUM(CAST(calculation_result AS DOUBLE)), 2) AS monthly_total,
+       ROUND(AVG(CAST(calculation_result AS DOUBLE)), 2) AS monthly_mean,
        CAST(COUNT(calculation_result) AS BIGINT) AS days_reported,
        CAST(COUNT(*) AS BIGINT) AS days_with_readings
 FROM daily

@@ -137,11 +137,12 @@ def pivot_measures(observations: DataFrame) -> DataFrame:
 
 def curate_sums(sums: DataFrame, strict_dates: bool = True, fill: float = 0.0) -> DataFrame:
     """Curated rows from :func:`day_sums`: real date, measures rounded and zero-filled."""
-    return sums.select(
-        STATION,
-        parse_compact_date(DATE, strict=strict_dates).alias(DATE),
-        *measures_from_sums(sums, fill=fill),
-    )
+    day = parse_compact_date(DATE, strict=strict_dates)
+    if strict_dates:
+        # The filter keeps every row. Naming a sum holds it above the aggregate, so an
+        # invalid day fails a count too, while days of other codes are never parsed.
+        sums = sums.where(day.isNotNull() | (F.col(ELEMENTS[0].label) >= 0))
+    return sums.select(STATION, day.alias(DATE), *measures_from_sums(sums, fill=fill))
 
 
 def curate(observations: DataFrame, strict_dates: bool = True, fill: float = 0.0) -> DataFrame:
@@ -217,7 +218,8 @@ def monthly_station_totals(observations: DataFrame) -> DataFrame:
     Built on the daily element totals (one scan, one shuffle for the days, one
     for the months): ``month`` is the ``yyyy-MM`` of the day text (null when the
     text is not a valid day), ``monthly_total`` the sum of the scaled daily
-    totals rounded half up to 2 places (null when no day had a number),
+    totals and ``monthly_mean`` their mean over the days with a number, both rounded
+    half up to 2 places (null when no day had one),
     ``days_reported`` the days with a numeric total, ``days_with_readings`` the
     days with any reading of the element.
     """
@@ -226,6 +228,7 @@ def monthly_station_totals(observations: DataFrame) -> DataFrame:
     )
     return daily.groupBy(STATION, "month", "weather_category").agg(
         F.round(F.sum(F.col("calculation_result").cast("double")), 2).alias("monthly_total"),
+        F.round(F.avg(F.col("calculation_result").cast("double")), 2).alias("monthly_mean"),
         F.count("calculation_result").alias("days_reported"),
         F.count(F.lit(1)).alias("days_with_readings"),
     )

@@ -55,7 +55,8 @@ def declare_and_check(
     curated = weather_jobs.declare_curated_table(
         spark, curated_folder, database, database_location=database_location
     )
-    list_tables(spark, database).show(truncate=False)
+    for table in list_tables(spark, database).toLocalIterator():
+        print(f"{table.namespace}.{table.tableName}")
     describe_columns(
         spark, [(weather_jobs.RAW_TABLE, raw), (weather_jobs.CURATED_TABLE, curated)]
     ).show(30, truncate=False)

@@ -205,6 +205,11 @@ def enrol_top_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrol.top_districts(_enrolments(spark, tables_dir))
 
 
+def enrol_daily_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards generated and rejections per report day and state."""
+    return enrol.daily_registrations(_enrolments(spark, tables_dir))
+
+
 def enrol_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards generated and rejections per state."""
     return enrol.state_totals(_enrolments(spark, tables_dir))

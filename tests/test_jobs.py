@@ -206,15 +206,15 @@ def test_merge_rewrites_only_touched_months(spark, workdir):
     table = weather_jobs.declare_curated_table(
         spark, cur, _db(), database_location=os.path.join(workdir, "db")
     )
-    march_before = sorted(os.listdir(os.path.join(cur, "_month=2017-03")))
-    january_before = sorted(os.listdir(os.path.join(cur, "_month=2017-01")))
+    march_before = sorted(os.listdir(os.path.join(cur, "month=2017-03")))
+    january_before = sorted(os.listdir(os.path.join(cur, "month=2017-01")))
     lines = spark.createDataFrame(
         [(1, "late.csv", 1, "STN00000001,20170102,TMAX,1,,,N,")],
         "line_id bigint, file_name string, line_no bigint, line string",
     )
     run = weather_jobs.merge_delivered_lines(spark, lines, readings, table, os.path.join(workdir, "m"))
-    assert sorted(os.listdir(os.path.join(cur, "_month=2017-03"))) == march_before
-    assert sorted(os.listdir(os.path.join(cur, "_month=2017-01"))) != january_before
+    assert sorted(os.listdir(os.path.join(cur, "month=2017-03"))) == march_before
+    assert sorted(os.listdir(os.path.join(cur, "month=2017-01"))) != january_before
     got = {(r.station_identifier, str(r.observation_date)): r.MaxTemparature for r in run.curated.collect()}
     assert got[("STN00000001", "2017-01-02")] == 15.1
     assert got[("STN00000008", "2017-03-01")] == 0.0
@@ -320,7 +320,7 @@ def test_merge_does_not_read_untouched_months(spark, workdir):
     first = spark.createDataFrame([(1, "late1.csv", 1, "STN00000001,20170102,TMAX,1,,,N,")], ddl)
     weather_jobs.merge_delivered_lines(spark, first, readings, table, store)
     # Made-up damage: a file that is not Parquet among March's stored sums.
-    with open(os.path.join(store, "base_sums", "_month=2017-03", "part-damaged.parquet"), "w") as fh:
+    with open(os.path.join(store, "base_sums", "month=2017-03", "part-damaged.parquet"), "w") as fh:
         fh.write("not parquet")
     second = spark.createDataFrame([(2, "late2.csv", 1, "STN00000001,20170102,TMAX,2,,,N,")], ddl)
     run = weather_jobs.merge_delivered_lines(spark, second, readings, table, store)
@@ -339,3 +339,38 @@ def test_read_csv_inferred_can_drop_lines_that_do_not_fit(spark, workdir):
     assert sorted(map(tuple, kept.collect())) == [("x", 1), ("y", 2), ("z", 3)]
     dropped = files.read_csv_inferred(spark, src, ["name", "count"], mode="DROPMALFORMED")
     assert sorted(map(tuple, dropped.collect())) == [("x", 1), ("y", 2)]
+
+
+def test_delivered_rows_survive_a_rerun_of_the_curation(spark, workdir):
+    raw_dir, loc, db = os.path.join(workdir, "raw"), os.path.join(workdir, "db"), _db()
+    weather_jobs.write_raw_readings(spark.createDataFrame(READINGS, OBSERVATIONS_SCHEMA), raw_dir)
+    raw = weather_jobs.declare_raw_table(spark, raw_dir, db, database_location=loc)
+    # Made-up delivered lines: one adds to an existing day, one adds a station-day.
+    late = ["STN00000001,20170101,PRCP,2,,,N,", "STN00000009,20170105,TMAX,-7,,,N,"]
+    lines = spark.createDataFrame(
+        [(i, "late.csv", i, line) for i, line in enumerate(late)],
+        "line_id bigint, file_name string, line_no bigint, line string",
+    )
+    out, store, table = os.path.join(workdir, "out"), os.path.join(workdir, "store"), f"{db}.weathercurated"
+    results = []
+    for overwrite in ("static", "dynamic"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite)
+        try:
+            run = weather_jobs.run_curation_job(spark, raw, out, table, loc)
+        finally:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        assert run.curated_rows == 5
+        merged = weather_jobs.merge_delivered_lines(spark, lines, spark.table(raw), table, store)
+        results.append(sorted(map(tuple, merged.curated.collect())))
+    delivered = [tuple(v or None for v in line.split(",")) for line in late]
+    everything = spark.createDataFrame([*READINGS, *delivered], OBSERVATIONS_SCHEMA)
+    assert results[0] == results[1] == sorted(map(tuple, weather.curate(everything).collect()))
+
+
+def test_enrolment_report_writes_every_row_of_a_checkpoint(spark, workdir):
+    src, out = os.path.join(workdir, "in.csv"), os.path.join(workdir, "out")
+    with open(src, "w") as fh:
+        for i in range(30):
+            fh.write(f"20150101,2015-01-01,r,a,State {i},d,s,1,F,30,{i},0,0,0\n")
+    run_enrolment_report(spark, src, out)
+    assert spark.read.csv(os.path.join(out, "checkpoints", "acceptance_per_state")).count() == 30

@@ -74,3 +74,25 @@ def test_no_report_runs_python_per_row(spark, small):
         plan = _plan(getattr(reports, name)(spark, small))
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in plan, (name, node)
+
+
+def test_an_invalid_day_fails_a_count_of_curated_rows(spark):
+    from fieldbook.plans import weather
+    from fieldbook.schemas import OBSERVATIONS_SCHEMA
+
+    # Made-up readings: the first day does not exist.
+    rows = [("S", "20170230", code, "1", None, None, None, None) for code in ("PRCP", "TOBS")]
+    bad, other = (spark.createDataFrame([row], OBSERVATIONS_SCHEMA) for row in rows)
+    for plan in (weather.curate(bad), weather.curate(bad).select("station_identifier")):
+        with pytest.raises(Exception, match="20170230|date|DATE"):
+            plan.count()
+    assert weather.curate(other).count() == 0
+
+
+def test_top_rows_are_cut_before_any_shuffle_of_whole_rows(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = _tree(reports.enrol_top_rows_per_state(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
