@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldbook.operators.reshape import union_all as stack
 from fieldbook.plans import enrolment as enrol
 from fieldbook.plans import quality, weather
-from fieldbook.plans.weather_jobs import ingest_delivered_lines, roundtrip_curated
+from fieldbook.plans.weather_jobs import ingest_delivered_lines, ingested_rows, roundtrip_curated
 from fieldbook.schemas import ELEMENT_CODES, EXPORT_SCHEMA, OBSERVATION_COLUMNS
 from fieldbook.session import fresh_folder
 from fieldbook.sources import lines, tables
@@ -122,15 +122,12 @@ def observation_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_multi_year_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered reading lines ingested: valid ones appended as raw rows keyed by line id.
 
-    The ingest job writes the valid lines to a raw-rows folder and the invalid ones,
-    with their reason, to a quarantine folder (both per delivered file, so a
-    file ingested again replaces its rows); the appended rows are read back.
+    The ingest job stores the valid lines as raw rows and the invalid ones with their
+    reason; a file that is delivered again replaces both.
     """
-    root = fresh_folder(spark, "weather-ingest")
-    ingest_delivered_lines(
-        tables.observation_lines(spark, tables_dir), f"{root}/raw_rows", f"{root}/quarantine"
-    )
-    return spark.read.parquet(f"{root}/raw_rows").select("line_id", *OBSERVATION_COLUMNS)
+    store = fresh_folder(spark, "weather-ingest")
+    ingest_delivered_lines(tables.observation_lines(spark, tables_dir), store)
+    return ingested_rows(spark, store).select("line_id", *OBSERVATION_COLUMNS)
 
 
 def observation_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

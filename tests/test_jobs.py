@@ -164,11 +164,17 @@ def test_ingest_delivered_lines_is_idempotent_per_file(spark, workdir):
         [("f1.csv", 1, "XA1,20170101,PRCP,5,,,N,"), ("f1.csv", 2, "bad"), ("f2.csv", 1, "XA2,20180101,TMAX,1,,,N,")],
         "file_name string, line_no bigint, line string",
     )
-    rows, bad = os.path.join(workdir, "rows"), os.path.join(workdir, "bad")
-    weather_jobs.ingest_delivered_lines(lines, rows, bad)
-    weather_jobs.ingest_delivered_lines(lines.where(F.col("file_name") == "f1.csv"), rows, bad)
-    assert spark.read.parquet(rows).count() == 2
-    assert [r.reason for r in spark.read.parquet(bad).collect()] == ["field_count"]
+    store = os.path.join(workdir, "store")
+    weather_jobs.ingest_delivered_lines(lines, store)
+    weather_jobs.ingest_delivered_lines(lines.where(F.col("file_name") == "f1.csv"), store)
+    assert weather_jobs.ingested_rows(spark, store).count() == 2
+    assert [r.reason for r in weather_jobs.ingested_rejects(spark, store).collect()] == ["field_count"]
+    # the corrected file has one valid line and no reject
+    corrected = lines.where("file_name = 'f1.csv' and line_no = 1")
+    weather_jobs.ingest_delivered_lines(corrected, store)
+    assert weather_jobs.ingested_rows(spark, store).count() == 2
+    assert weather_jobs.ingested_rejects(spark, store).count() == 0
+    assert len(os.listdir(os.path.join(store, "rows"))) == 3
 
 
 def test_enrolment_report_job_writes_two_single_files(spark, workdir, capsys):
