@@ -13,7 +13,6 @@ everything through and the join still decides.
 
 from __future__ import annotations
 
-from hashlib import sha256
 from typing import Iterator
 from zlib import crc32
 
@@ -186,11 +185,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def items_digest(items: list[str] | None) -> str:
-    """SHA-256 of the comma-joined ids, as lower-case hexadecimal digits."""
-    return sha256(",".join(items or []).encode()).hexdigest()
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no window of words with any benchmark item.
 
