@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.operators.distinct import count_distinct_values
@@ -316,3 +316,37 @@ def rejection_rate_by_agency(enrolments: DataFrame) -> DataFrame:
     return totals.withColumn(
         "rejection_percentage", F.try_divide(F.col("rejected") * 100, applications)
     )
+
+
+PLACE = ("state", "district", "sub_district")
+
+
+def place_drilldown(enrolments: DataFrame) -> DataFrame:
+    """Cards, rejections and contact details for the country, and each place below it.
+
+    ``level`` is 0 for the whole table, 1 for a state, 2 for a district of a state and
+    3 for its sub-districts; place columns below the level are null. A null place is a
+    place of its own, which the level tells from a total. Contact details are counts
+    held as text, of which only plain digits count. Rows are summed per sub-district
+    once, and every higher level adds up those sums.
+    """
+    figures = {
+        "generated": F.col(GENERATED).cast("long"),
+        "rejected": F.col(REJECTED).cast("long"),
+        "mobile_numbers": _digits("mobile_number"),
+        "email_addresses": _digits("email_id"),
+    }
+    smallest = enrolments.groupBy(*PLACE).agg(*[F.sum(v).alias(n) for n, v in figures.items()])
+    sums = [F.sum(name).alias(name) for name in figures]
+    # grouping_id has one bit for each place column that a row sums over
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    places = smallest.rollup(*PLACE).agg(level.cast("int").alias("level"), *sums)
+    country = smallest.agg(*sums).select(
+        F.lit(0).alias("level"), *[F.lit(None).cast("string").alias(c) for c in PLACE], *figures
+    )
+    # the country comes from an aggregate without keys, which has its row for an empty table too
+    return country.unionByName(places.where(F.col("level") > 0))
+
+
+def _digits(column: str) -> Column:
+    return F.when(F.col(column).rlike(r"^[0-9]+\z"), F.col(column).try_cast("long"))

@@ -21,6 +21,9 @@ Every plan here reads the raw readings (eight text columns) and is a pure
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -210,8 +213,6 @@ def with_parsed_dates(observations: DataFrame, strict: bool = False) -> DataFram
     )
 
 
-
-
 def monthly_station_totals(observations: DataFrame) -> DataFrame:
     """Per station, month and element: the month's total and how many days reported it.
 
@@ -249,3 +250,45 @@ def yearly_station_coverage(observations: DataFrame) -> DataFrame:
         F.count("calculation_result").alias("days_reported"),
         F.count(F.lit(1)).alias("days_with_readings"),
     )
+
+
+def curated_changes(observations: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The curated rows that ``delivered`` readings add to or alter in the curated table.
+
+    ``change`` is ``insert`` for a station-day the observations do not have and
+    ``update`` where any measure differs; upserting the rows into the curated table of
+    the observations gives the table of both. The two inputs are summed side by side
+    in one aggregate, so there is no join. A null or invalid day among the observations
+    of the nine codes fails the query, as it fails the curation.
+    """
+    columns = [STATION, DATE, TYPE, VALUE]
+    both = (
+        observations.select(*columns, F.lit(False).alias("_new"))
+        .unionByName(delivered.select(*columns, F.lit(True).alias("_new")))
+        .where(F.col(TYPE).isin(*ELEMENT_CODES))
+        .withColumn("_value", decimal_value(VALUE))
+    )
+    sums = both.groupBy(STATION, DATE).agg(
+        F.count_if("_new").alias("_delivered"),
+        F.count_if(~F.col("_new")).alias("_stored"),
+        *[_sum_of(e.code).alias(e.label) for e in ELEMENTS],
+        *[_sum_of(e.code, ~F.col("_new")).alias(f"_old_{e.label}") for e in ELEMENTS],
+    )
+    day = parse_compact_date(DATE, strict=True)
+    # One condition for both, so that days without a delivery are checked as well.
+    touched = sums.where(F.when(day.isNotNull(), F.col("_delivered") > 0))
+    measures = [
+        F.coalesce(_rounded(F.col(prefix + e.label), e.divisor), F.lit(0.0)).alias(prefix + e.label)
+        for prefix in ("", "_old_")
+        for e in ELEMENTS
+    ]
+    change = F.when(F.col("_stored") == 0, "insert").otherwise("update")
+    rows = touched.select(STATION, day.alias(DATE), change.alias("change"), *measures)
+    differs = [F.col(e.label) != F.col(f"_old_{e.label}") for e in ELEMENTS]
+    kept = rows.where((F.col("change") == "insert") | functools.reduce(operator.or_, differs))
+    return kept.select(STATION, DATE, "change", *[e.label for e in ELEMENTS])
+
+
+def _sum_of(code: str, condition: Column | None = None) -> Column:
+    matches = F.col(TYPE) == code
+    return F.sum(F.when(matches if condition is None else matches & condition, F.col("_value")))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldbook.operators.reshape import union_all as stack
 from fieldbook.plans import enrolment as enrol
-from fieldbook.plans import quality, weather
+from fieldbook.plans import climate, quality, weather
+from fieldbook.plans.conform import run_conform_job
 from fieldbook.plans.weather_jobs import ingest_delivered_lines, ingested_rows, roundtrip_curated
 from fieldbook.schemas import ELEMENT_CODES, EXPORT_SCHEMA, OBSERVATION_COLUMNS
 from fieldbook.session import fresh_folder
@@ -419,10 +420,6 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-if __name__ == "__main__":
-    raise SystemExit(main())
-
-
 # --- reports saved as files ----------------------------------------------------------
 
 
@@ -457,3 +454,44 @@ def save_enrol_top_female_rejections(spark: SparkSession, tables_dir: str) -> Da
 def weather_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, year and element: days reported and days with readings."""
     return weather.yearly_station_coverage(tables.observations(spark, tables_dir))
+
+
+# --- climate, changes and cleaning ---------------------------------------------------
+
+
+def _all_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings and the valid delivered lines together."""
+    delivered = lines.parse_observation_lines(tables.observation_lines(spark, tables_dir), keep=())
+    return tables.observations(spark, tables_dir).select(*OBSERVATION_COLUMNS).unionByName(delivered)
+
+
+def weather_monthly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly means per station over all years, beside what is usual for the month."""
+    return climate.monthly_climate(_all_readings(spark, tables_dir))
+
+
+def weather_climate_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly frost and summer days, heaviest rain and longest dry spell per station."""
+    return climate.yearly_extremes(tables.observations(spark, tables_dir))
+
+
+def weather_curated_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated station-days that the delivered lines add or alter."""
+    delivered = lines.parse_observation_lines(tables.observation_lines(spark, tables_dir), keep=())
+    return weather.curated_changes(tables.observations(spark, tables_dir), delivered)
+
+
+def enrol_place_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolment figures for the country and each state, district and sub-district."""
+    return enrol.place_drilldown(tables.enrolments(spark, tables_dir))
+
+
+def enrolment_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolments written anew with one spelling for each state, registrar and gender."""
+    return run_conform_job(
+        spark, tables.enrolments(spark, tables_dir), fresh_folder(spark, "enrolment-conform")
+    )
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
