@@ -14,7 +14,8 @@ from fieldbook.operators.reshape import union_all as stack
 from fieldbook.plans import enrolment as enrol
 from fieldbook.plans import climate, quality, weather
 from fieldbook.plans.conform import run_conform_job
-from fieldbook.plans.weather_jobs import ingest_delivered_lines, ingested_rows, roundtrip_curated
+from fieldbook.plans.deliveries import ingest_delivered_lines, ingested_rows
+from fieldbook.plans.weather_jobs import roundtrip_curated
 from fieldbook.schemas import ELEMENT_CODES, EXPORT_SCHEMA, OBSERVATION_COLUMNS
 from fieldbook.session import fresh_folder
 from fieldbook.sources import lines, tables

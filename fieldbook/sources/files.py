@@ -41,6 +41,21 @@ def read_lines(spark: SparkSession, paths: PathLike, numbered: bool = False) ->
     ).select("file_name", "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def stream_lines(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The lines of text files, gzipped or not, as the files land anywhere below ``folder``.
+
+    Columns ``file_name`` and ``line``, as :func:`read_lines` gives for a table.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+    )
+
+
 def read_csv_inferred(
     spark: SparkSession,
     paths: PathLike,

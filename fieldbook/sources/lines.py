@@ -26,6 +26,7 @@ from fieldbook.schemas import ENROLMENT_SCHEMA, OBSERVATION_COLUMNS
 FIELD_COUNT = "field_count"
 BAD_DATE = "bad_date"
 BAD_VALUE = "bad_value"
+EMPTY = "empty"
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "line")
 
@@ -95,6 +96,29 @@ def quarantine_observation_lines(
     return _non_empty(lines).select(*_present(keep, lines), F.explode(reasons).alias("reason"))
 
 
+def classify_observation_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every reading line once: ``keep`` columns, ``reason``, ``line``, then the 8 text fields.
+
+    A valid line has its fields and neither reason nor text; a rejected one its reason
+    and text and no fields. Empty lines have the reason ``empty``. Storing this result
+    takes one pass over the lines where separate results for both kinds take two.
+    """
+    split = lines.select(*keep, "line", _observation_fields(F.col("line")).alias("_fields"))
+    reason = F.when(F.col("line") == "", F.lit(EMPTY)).otherwise(
+        observation_fields_reason(F.col("_fields"))
+    )
+    valid = F.col("reason").isNull()
+    return split.select(*keep, "line", "_fields", reason.alias("reason")).select(
+        *keep,
+        "reason",
+        F.when(~valid, F.col("line")).alias("line"),
+        *[
+            F.when(valid, F.nullif(F.get("_fields", i), F.lit(""))).alias(name)
+            for i, name in enumerate(OBSERVATION_COLUMNS)
+        ],
+    )
+
+
 # --- fixed-schema comma-separated lines, double quotes around commas -------------
 
 _CORRUPT = "_malformed_text"

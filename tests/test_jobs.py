@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.plans import enrolment as enrol
-from fieldbook.plans import weather, weather_jobs
+from fieldbook.plans import deliveries, weather, weather_jobs
 from fieldbook.plans.enrolment_report import main, run_enrolment_report
 from fieldbook.schemas import ENROLMENT_COLUMNS, ENROLMENT_SCHEMA, OBSERVATIONS_SCHEMA
 from fieldbook.sources import catalog, files
@@ -129,14 +129,14 @@ def test_merge_skips_files_already_merged(spark, workdir):
         "line_id bigint, file_name string, line_no bigint, line string",
     )
     store = os.path.join(workdir, "store")
-    weather_jobs.merge_delivered_lines(spark, lines, readings, table, store)
-    run = weather_jobs.merge_delivered_lines(spark, lines, readings, table, store)
+    deliveries.merge_delivered_lines(spark, lines, readings, table, store)
+    run = deliveries.merge_delivered_lines(spark, lines, readings, table, store)
     got = {(r.station_identifier, str(r.observation_date)): r for r in run.curated.collect()}
     assert len(got) == 6
     assert got[("STN00000001", "2017-01-01")].Precipitation == 3.0
     assert got[("STN00000009", "2017-01-05")].MaxTemparature == -0.7
     assert got[("STN00000002", "2017-01-01")].Sunshine == 65.0
-    quarantine = spark.read.parquet(os.path.join(store, "quarantine")).collect()
+    quarantine = deliveries.ingested_rejects(spark, store).collect()
     assert [(r.line_id, r.reason) for r in quarantine] == [(3, "bad_date")]
     assert spark.table(table).count() == 6
 
@@ -165,16 +165,16 @@ def test_ingest_delivered_lines_is_idempotent_per_file(spark, workdir):
         "file_name string, line_no bigint, line string",
     )
     store = os.path.join(workdir, "store")
-    weather_jobs.ingest_delivered_lines(lines, store)
-    weather_jobs.ingest_delivered_lines(lines.where(F.col("file_name") == "f1.csv"), store)
-    assert weather_jobs.ingested_rows(spark, store).count() == 2
-    assert [r.reason for r in weather_jobs.ingested_rejects(spark, store).collect()] == ["field_count"]
+    deliveries.ingest_delivered_lines(lines, store)
+    deliveries.ingest_delivered_lines(lines.where(F.col("file_name") == "f1.csv"), store)
+    assert deliveries.ingested_rows(spark, store).count() == 2
+    assert [r.reason for r in deliveries.ingested_rejects(spark, store).collect()] == ["field_count"]
     # the corrected file has one valid line and no reject
     corrected = lines.where("file_name = 'f1.csv' and line_no = 1")
-    weather_jobs.ingest_delivered_lines(corrected, store)
-    assert weather_jobs.ingested_rows(spark, store).count() == 2
-    assert weather_jobs.ingested_rejects(spark, store).count() == 0
-    assert len(os.listdir(os.path.join(store, "rows"))) == 3
+    deliveries.ingest_delivered_lines(corrected, store)
+    assert deliveries.ingested_rows(spark, store).count() == 2
+    assert deliveries.ingested_rejects(spark, store).count() == 0
+    assert len(glob.glob(os.path.join(store, "lines", "delivery=*"))) == 3
 
 
 def test_enrolment_report_job_writes_two_single_files(spark, workdir, capsys):
@@ -218,7 +218,7 @@ def test_merge_rewrites_only_touched_months(spark, workdir):
         [(1, "late.csv", 1, "STN00000001,20170102,TMAX,1,,,N,")],
         "line_id bigint, file_name string, line_no bigint, line string",
     )
-    run = weather_jobs.merge_delivered_lines(spark, lines, readings, table, os.path.join(workdir, "m"))
+    run = deliveries.merge_delivered_lines(spark, lines, readings, table, os.path.join(workdir, "m"))
     assert sorted(os.listdir(os.path.join(cur, "month=2017-03"))) == march_before
     assert sorted(os.listdir(os.path.join(cur, "month=2017-01"))) != january_before
     got = {(r.station_identifier, str(r.observation_date)): r.MaxTemparature for r in run.curated.collect()}
@@ -324,12 +324,12 @@ def test_merge_does_not_read_untouched_months(spark, workdir):
     store = os.path.join(workdir, "m")
     ddl = "line_id bigint, file_name string, line_no bigint, line string"
     first = spark.createDataFrame([(1, "late1.csv", 1, "STN00000001,20170102,TMAX,1,,,N,")], ddl)
-    weather_jobs.merge_delivered_lines(spark, first, readings, table, store)
+    deliveries.merge_delivered_lines(spark, first, readings, table, store)
     # Made-up damage: a file that is not Parquet among March's stored sums.
     with open(os.path.join(store, "base_sums", "month=2017-03", "part-damaged.parquet"), "w") as fh:
         fh.write("not parquet")
     second = spark.createDataFrame([(2, "late2.csv", 1, "STN00000001,20170102,TMAX,2,,,N,")], ddl)
-    run = weather_jobs.merge_delivered_lines(spark, second, readings, table, store)
+    run = deliveries.merge_delivered_lines(spark, second, readings, table, store)
     got = {(r.station_identifier, str(r.observation_date)): r.MaxTemparature for r in run.curated.collect()}
     assert got[("STN00000001", "2017-01-02")] == 15.3
     assert got[("STN00000008", "2017-03-01")] == 0.0
@@ -366,7 +366,7 @@ def test_delivered_rows_survive_a_rerun_of_the_curation(spark, workdir):
         finally:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         assert run.curated_rows == 5
-        merged = weather_jobs.merge_delivered_lines(spark, lines, spark.table(raw), table, store)
+        merged = deliveries.merge_delivered_lines(spark, lines, spark.table(raw), table, store)
         results.append(sorted(map(tuple, merged.curated.collect())))
     delivered = [tuple(v or None for v in line.split(",")) for line in late]
     everything = spark.createDataFrame([*READINGS, *delivered], OBSERVATIONS_SCHEMA)
