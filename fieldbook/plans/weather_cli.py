@@ -8,6 +8,10 @@ the row counts (the load checks).
 ``python -m fieldbook.plans.weather_cli curate --output C [--export E]`` runs the
 curation from the raw table into folder ``C``, points the curated table at it,
 and optionally writes the date-ordered export (no minimum temperature) to ``E``.
+
+``python -m fieldbook.plans.weather_cli deliver --files F --store S`` takes in the
+reading files below folder ``F`` and brings the curated table up to date; ``S`` keeps
+the deliveries.
 """
 
 from __future__ import annotations
@@ -17,9 +21,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fieldbook.plans import weather, weather_jobs
+from fieldbook.plans import deliveries, weather, weather_jobs
 from fieldbook.sources.catalog import describe_columns, list_tables
-from fieldbook.sources.files import write_csv_parts
+from fieldbook.sources.files import read_lines, write_csv_parts
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,6 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     curate = commands.add_parser("curate", help="curate the raw table into a folder")
     curate.add_argument("--output", required=True)
     curate.add_argument("--export")
+    deliver = commands.add_parser("deliver", help="take in delivered reading files")
+    deliver.add_argument("--files", required=True)
+    deliver.add_argument("--store", required=True)
     return parser
 
 
@@ -86,14 +93,29 @@ def curate_and_register(
         write_csv_parts(weather.export_rows(run.curated), export)
 
 
+def deliver_files(spark: SparkSession, database: str, files: str, store: str) -> None:
+    """Runs the delivery job and prints how many readings and rejected lines there are."""
+    readings = deliveries.run_delivery_job(
+        spark,
+        read_lines(spark, files),
+        f"{database}.{weather_jobs.RAW_TABLE}",
+        f"{database}.{weather_jobs.CURATED_TABLE}",
+        store,
+    )
+    rejected = deliveries.ingested_rejects(spark, store).count()
+    print("readings:", readings.count(), "rejected lines:", rejected)
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Runs the ``declare`` or ``curate`` command; returns the exit status."""
+    """Runs the ``declare``, ``curate`` or ``deliver`` command; returns the exit status."""
     args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("weather-curation").getOrCreate()
     if args.command == "declare":
         declare_and_check(
             spark, args.database, args.raw_folder, args.curated_folder, args.database_location
         )
+    elif args.command == "deliver":
+        deliver_files(spark, args.database, args.files, args.store)
     else:
         curate_and_register(spark, args.database, args.output, args.export, args.database_location)
     return 0

@@ -250,6 +250,14 @@ def test_weather_command_line_declares_and_curates(spark, workdir, capsys):
     assert spark.table(f"{db}.weathercurated").count() == 5
     lines = [line for part in _parts(export) for line in open(part).read().splitlines()]
     assert len(lines) == 5 and all(len(line.split(",")) == 10 for line in lines)
+    incoming = os.path.join(workdir, "incoming")
+    os.makedirs(incoming)
+    with open(os.path.join(incoming, "late.csv"), "w") as fh:
+        fh.write("STN00000009,20170105,TMAX,-7,,,N,\nnot a reading\n")
+    store = os.path.join(workdir, "deliveries")
+    assert weather_main([*where, "deliver", "--files", incoming, "--store", store]) == 0
+    assert f"readings: {len(READINGS) + 1} rejected lines: 1" in capsys.readouterr().out
+    assert spark.table(f"{db}.weathercurated").count() == 6
 
 
 def test_read_delimited_files_drops_malformed_lines(spark, workdir):
