@@ -13,10 +13,8 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from typing import Iterator
 from zlib import crc32
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
