@@ -5,15 +5,23 @@ turns, ending with the assistant. A turn may be merged into the one before it, g
 another role, or preceded by empty turns. Dynamic programming over the automaton of
 legal turns finds the cheapest repair.
 
-Long conversations are cut into parts. The cheapest way through a part, from each
+Long conversations are cut into parts by the position of their turns, so that no
+part outgrows a task, whatever numbers the turns have. The cheapest way through a part, from each
 state to each other, is a small matrix; chaining the matrices tells every part in
 which state it starts and ends, and the parts are then repaired on their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fieldbook.session import fresh_folder
 
@@ -139,21 +147,70 @@ def render(turns: list[tuple[str | None, str | None]], first: int, last: int, en
     return "".join(pieces), count
 
 
+def _count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``piece``, the partition, and ``at``, the position within the conversation's rows there."""
+    piece, seen = TaskContext.get().partitionId(), {}
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        runs = pc.run_end_encode(batch.column("conv_id"))
+        ends, ids = runs.run_ends.to_numpy().astype(np.int64), runs.values.to_pylist()
+        starts = np.concatenate([[0], ends[:-1]])
+        sizes = ends - starts
+        starts[0] -= seen.get(ids[0], 0)
+        at = np.arange(batch.num_rows) - np.repeat(starts, sizes)
+        seen = {ids[-1]: int(at[-1]) + 1}
+        pieces = pa.array(np.full(batch.num_rows, piece, np.int32))
+        yield pa.record_batch([*batch.columns, pieces, pa.array(at)], [*batch.schema.names, "piece", "at"])
+
+
+def number_turns(turns: DataFrame) -> DataFrame:
+    """conv_id, role, text and ``at``, the position from 0 within the conversation.
+
+    All turns are sorted over all tasks and counted where they lie. A conversation that
+    goes on from one partition into the next is counted on from there, which takes one
+    row for each partition. No task needs a whole conversation.
+    """
+    spark = turns.sparkSession
+    # a repeat can only be told from another turn by its conversation and number
+    unnamed = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.monotonically_increasing_id())
+    rows = turns.select("conv_id", "turn", "role", "text", unnamed.alias("row")).distinct()
+    start_of_text = F.substring("text", 1, 100)  # bounds are sampled from the keys, so these are kept short
+    order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role"), start_of_text, F.xxhash64("text"), F.col("row")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", "role", "text")
+    folder = fresh_folder(spark, "numbered-turns")
+    schema = StructType([*ordered.schema, StructField("piece", IntegerType()), StructField("at", LongType())])
+    ordered.mapInArrow(_count_up, schema).write.parquet(folder)
+    counted = spark.read.schema(schema).parquet(folder)
+
+    edges = counted.groupBy("piece").agg(
+        F.min(F.struct("conv_id")).alias("first"), F.max(F.struct("conv_id", "at")).alias("last")
+    )
+    so_far = F.sum(F.col("last.at") + 1).over(Window.partitionBy("last.conv_id").orderBy("piece"))
+    edges, in_order = edges.withColumn("so_far", so_far), Window.orderBy("piece")
+    goes_on = F.lag("last.conv_id").over(in_order).eqNullSafe(F.col("first.conv_id"))
+    before = F.when(goes_on, F.lag("so_far").over(in_order))
+    edges = edges.select("piece", F.col("first.conv_id").alias("of_conv"), F.coalesce(before, F.lit(0)).alias("before"))
+    offset = F.when(F.col("conv_id").eqNullSafe(F.col("of_conv")), F.col("before")).otherwise(0)
+    return counted.join(F.broadcast(edges), "piece").select("conv_id", "role", "text", (F.col("at") + offset).alias("at"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, part, text, n_turns and cost of every conversation of ``turns``.
 
     ``turns`` has conv_id, turn, role and text. Turns follow their number, then role
-    and text; exact repeats of a turn count once, and turns without a number come
-    last. Unknown and null roles take whichever role fits; null texts are empty. Nearly
+    and text (its first 100 characters). Exact repeats of a turn count once if they have
+    a conversation and a number; without either, every row is a turn of its own. Turns
+    without a number come last, and those without a conversation make up one together.
+    Unknown and null roles take whichever role fits; null texts are empty. Nearly
     all conversations have one part, number 0; the text of a longer one is that of
     its parts in order. ``cost`` is that of the whole conversation's repair.
     """
     spark = turns.sparkSession
-    last_part = F.lit((1 << 62) // PART_TURNS)
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS).cast("long"), last_part).alias("part")
     folder = fresh_folder(spark, "conversation-parts")
-    turns.select("conv_id", part, "turn", "role", "text").distinct().groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    part = F.floor(F.col("at") / PART_TURNS).cast("long").alias("part")
+    number_turns(turns).groupBy("conv_id", part).agg(
+        F.sort_array(F.collect_list(F.struct("at", "role", "text"))).alias("turns")
     ).write.parquet(folder)
     parts = spark.read.parquet(folder)
 

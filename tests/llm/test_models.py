@@ -158,3 +158,19 @@ def test_odd_conversations(spark):
     assert got[1] == "<|user|>\nhi<|end|>\n<|assistant|>\n<|end|>\n"
     assert len(got) == 3 and "beep" in got[None]
     assert chat.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_turns_without_number_or_conversation_all_count_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 10)
+    # made-up turns: equal answers without a number, and equal ones that lost their conversation
+    rows = [(1, 0, "user", "well?"), *[(1, None, "assistant", "yes")] * 95, *[(None, 1, "user", "hello")] * 64]
+    rows += [(c, t, "user", f"{c}.{t}") for c in range(2, 40) for t in range(3)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    numbered: dict[int | None, list[int]] = {}
+    for r in chat.number_turns(frame).collect():
+        numbered.setdefault(r.conv_id, []).append(r["at"])
+    assert {c: sorted(at) for c, at in numbered.items()} == {1: [*range(96)], None: [*range(64)]} | {c: [0, 1, 2] for c in range(2, 40)}
+    got = chat.format_conversations(frame).collect()
+    assert sum(r.text.count("yes") for r in got) == 95 and sum(r.text.count("hello") for r in got) == 64
+    assert max(r.text.count("yes") + r.text.count("hello") for r in got) == 10
+    assert sorted(r.part for r in got if r.conv_id == 1) == [*range(10)]
