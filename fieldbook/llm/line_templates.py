@@ -4,7 +4,9 @@ Lines are sorted into a fixed-depth tree: first by their number of words, then b
 their leading words. Words that hold a digit are variable fields. In a longer line
 one more run of fields may vary: the words after the leading ones are cut into
 ``RUNS`` runs, and a template may leave any one of them open. A template that
-occurs in ``min_docs`` documents or more is boilerplate.
+occurs in ``min_docs`` documents or more is boilerplate, where whole copies of a
+document, slightly changed ones too, count as one: a text is not boilerplate because
+it was copied.
 
 Only DataFrame functions are used. A document sends its templates as 64-bit
 numbers, each once, and they are counted before they are shuffled.
@@ -21,6 +23,7 @@ LEADING = 3
 RUNS = 3
 GENERALISED_FROM = 12
 FIELD = "<*>"
+CHANGED_COPIES = 0.05
 
 
 def line_templates(line: Column) -> Column:
@@ -60,13 +63,38 @@ def recurring_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     )
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, copy_share: float = 0.5) -> DataFrame:
+def _make_up(text: Column) -> list[Column]:
+    """``form``, the number of lines and magnitude of the length, and ``opening``, the first words of all lines."""
+    lines = F.split(text, "\n")
+    first_words = F.transform(lines, lambda line: F.translate(F.substring_index(line, " ", 1), "0123456789", ""))
+    magnitude = F.floor(F.log2(F.length(text) + F.lit(1)))
+    return [F.xxhash64(F.size(lines), magnitude).alias("form"), F.xxhash64(first_words).alias("opening")]
+
+
+def independent_templates(followed: DataFrame, min_docs: int) -> DataFrame:
+    """The templates of ``followed`` that are found in ``min_docs`` documents or more that are no copies of each other.
+
+    Among the documents of one form that follow a template, those of one opening are
+    copies. If they are the majority, the others are taken for changed copies of them.
+    A copy may have gained or lost a line as well and so have another form: as many
+    documents as ``CHANGED_COPIES`` of the copies are not counted.
+    """
+    docs = followed.select("template", "form", "opening", "doc_id", "text_hash").distinct()
+    openings = docs.groupBy("template", "form", "opening").agg(F.count("*").alias("n"))
+    copied = 2 * F.max("n") > F.sum("n")
+    forms = openings.groupBy("template", "form").agg(
+        F.when(copied, 1).otherwise(F.count("*")).alias("groups"), F.when(copied, F.sum("n") - 1).otherwise(0).alias("copies")
+    )
+    independent = F.sum("groups") - CHANGED_COPIES * F.sum("copies")
+    return forms.groupBy("template").agg(independent.alias("n")).where(F.col("n") >= min_docs).select("template")
+
+
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """``docs`` with the lines of recurring templates removed from ``text``; no row is dropped.
 
-    A document that would lose more than ``copy_share`` of its characters is a copy
-    of other documents rather than a text with boilerplate, and keeps all its lines:
-    whole copies are for the removal of near-duplicates to judge. Null and empty
-    texts stay as they are, and other columns pass through.
+    Boilerplate goes from every document, however much of it that is. Copies of a whole
+    document keep their own lines and are for the removal of near-duplicates to judge.
+    Null and empty texts stay as they are, and other columns pass through.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "recurring-templates")
@@ -74,10 +102,17 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, copy_share: float
     recurring = spark.read.schema("template long").parquet(folder)
 
     text_hash = F.xxhash64("text")
-    lines = docs.select("doc_id", text_hash.alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    followed = lines.select("doc_id", "text_hash", "at", F.explode(line_templates(F.col("line"))).alias("template"))
+    document = ["doc_id", "text_hash", "form", "opening"]
+    # what is selected beside posexplode is evaluated for every line, so it comes first
+    whole = docs.select("doc_id", text_hash.alias("text_hash"), *_make_up(F.col("text")), "text")
+    lines = whole.select(*document, F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    followed = lines.select(*document, "at", F.explode(line_templates(F.col("line"))).alias("template"))
     folder = fresh_folder(spark, "recurring-lines")
-    followed.join(recurring, "template").groupBy("doc_id", "text_hash").agg(
+    followed.join(recurring, "template").write.parquet(folder)
+    followed = spark.read.parquet(folder)
+
+    folder = fresh_folder(spark, "boilerplate-lines")
+    followed.join(independent_templates(followed, min_docs), "template").groupBy("doc_id", "text_hash").agg(
         F.collect_set("at").alias("recurring_lines")
     ).withColumnRenamed("doc_id", "line_doc_id").write.parquet(folder)
     found = spark.read.parquet(folder)
@@ -85,6 +120,5 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, copy_share: float
     same = docs["doc_id"].eqNullSafe(found["line_doc_id"]) & (text_hash == found["text_hash"])
     text, dropped = docs["text"], found["recurring_lines"]
     shorter = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(dropped, at)), "\n")
-    boilerplate = F.length(shorter) >= (1 - copy_share) * F.length(text)
-    cleaned = F.when(dropped.isNotNull() & boilerplate, shorter).otherwise(text)
+    cleaned = F.when(dropped.isNotNull(), shorter).otherwise(text)
     return docs.join(found, same, "left").select(*(cleaned.alias(c) if c == "text" else docs[c] for c in docs.columns))

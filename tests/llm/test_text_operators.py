@@ -139,6 +139,22 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(got[i] == text for i, text in rows if i >= 100)
 
 
+def test_boilerplate_goes_from_short_texts_and_from_copies(spark):
+    rng = random.Random(17)
+    notice = prose(40, rng)
+    short = [f"{prose(rng.randint(3, 20), rng)}\n{notice}" for _ in range(20)]
+    copied = [prose(60, rng) for _ in range(3)]
+    changed = []
+    for _ in range(60):  # copies of one text, each with another word replaced
+        words = [line.split() for line in copied]
+        words[rng.randrange(3)][rng.randrange(60)] = rng.choice(VOCABULARY).upper()
+        changed.append("\n".join(map(" ".join, words)))
+    rows = list(enumerate(short + [f"{text}\n{notice}" for text in changed]))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(20)] == [text.split("\n")[0] for text in short]
+    assert [got[20 + i] for i in range(60)] == changed
+
+
 def brute_statistics(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
