@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fieldbook.llm import (
     chat,
     decontamination,
+    hard_negatives,
     html_text,
+    importance,
     kneser_ney,
     language_id,
     line_templates,
@@ -89,3 +91,16 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of every document and whether it is kept."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
     return quality_rules.judge_documents(docs, labels)
+
+
+def hard_negative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector is relabelled first, as deliberate label noise."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", noisy), vectors.where("vec_id % 100 = 0"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, benchmark)
