@@ -16,6 +16,7 @@ from fieldbook.llm import (
     line_templates,
     mixing,
     quality_rules,
+    repeats,
     simhash,
     toxicity,
 )
@@ -104,3 +105,16 @@ def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the rank of the tenth that is drawn by it."""
     docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return importance.resample(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document also stands elsewhere in the corpus, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
