@@ -28,15 +28,29 @@ def rolling_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def suffix_ranks(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rank of each suffix of several sequences written one after the other; equal suffixes share a rank.
 
-    ``ends`` says for every position where its sequence ends. Each round doubles the
-    length by which suffixes are compared.
+    ``symbols`` are numbers from 0, and ``ends`` says for every position where its sequence
+    ends. Each round doubles the length by which suffixes are compared, and sorts only
+    those that are still tied.
     """
     at = np.arange(len(symbols))
-    rank = np.unique(symbols, return_inverse=True)[1]
-    length, longest = 1, int((ends - at).max(initial=0))
-    while length < longest:
-        later = np.where(at + length < ends, rank[np.minimum(at + length, len(at) - 1)] + 1, 0)
-        rank = np.unique(rank * (len(at) + 1) + later, return_inverse=True)[1]
+    base = int(symbols.max(initial=0)) + 2
+    length = max(1, 62 // base.bit_length())
+    key = np.zeros(len(at), np.int64)
+    for step in range(length):
+        inside = np.where(at + step < ends, symbols[np.minimum(at + step, len(at) - 1)].astype(np.int64) + 1, 0)
+        key = key * base + inside
+    rank, tied = np.zeros(len(at), np.int64), at
+    while len(tied):
+        order = np.argsort(key)
+        tied, key = tied[order], key[order]
+        place, old = np.arange(len(tied)), rank[tied]
+        new = np.flatnonzero(np.append(True, np.diff(key) != 0))
+        sizes = np.diff(np.append(new, len(tied)))
+        group = np.maximum.accumulate(np.where(np.append(True, np.diff(old) != 0), place, 0))
+        rank[tied] = old + np.repeat(new, sizes) - group
+        tied = tied[(np.repeat(sizes, sizes) > 1) & (ends[tied] - tied >= length)]
+        later = np.where(tied + length < ends[tied], rank[np.minimum(tied + length, len(at) - 1)] + 1, 0)
+        key = rank[tied] * (len(at) + 1) + later
         length *= 2
     return rank
 
