@@ -38,3 +38,9 @@ def parse_compact_date(col: Column | str, strict: bool = False) -> Column:
 def is_compact_date(col: Column | str) -> Column:
     """True when the text is a valid ``yyyyMMdd`` day, false otherwise (never null)."""
     return F.coalesce(parse_compact_date(col).isNotNull(), F.lit(False))
+
+
+def parse_iso_date(col: Column | str) -> Column:
+    """The ``yyyy-MM-dd`` text as a date; null for anything else, nothing is trimmed."""
+    text = _column(col)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldbook.operators.distinct import count_distinct_values
@@ -350,3 +350,28 @@ def place_drilldown(enrolments: DataFrame) -> DataFrame:
 
 def _digits(column: str) -> Column:
     return F.when(F.col(column).rlike(r"^[0-9]+\z"), F.col(column).try_cast("long"))
+
+
+def expected_rejections(enrolments: DataFrame) -> DataFrame:
+    """Per agency, its rejections beside those that the groups it works in would lead one to expect.
+
+    A group is a state, district and gender; its rate is taken over all agencies. An
+    agency that enrols where many are rejected is thus not blamed for it. The totals per
+    agency and group are formed first, so a window holds one row per agency.
+    """
+    group = ["state", "district", "gender"]
+    rejected = F.coalesce("rejected", F.lit(0)).cast("long")
+    totals = enrolments.groupBy("private_agency", *group).agg(
+        F.sum(F.coalesce("aadhaar_generated", F.lit(0)).cast("long") + rejected).alias("applications"),
+        F.sum(rejected).alias("rejected"),
+    )
+    everyone = Window.partitionBy(*group)
+    rate = F.sum("rejected").over(everyone) / F.nullif(F.sum("applications").over(everyone), F.lit(0))
+    expected = F.coalesce(F.col("applications") * rate, F.lit(0.0))
+    agencies = totals.withColumn("expected", expected).groupBy("private_agency").agg(
+        F.sum("applications").alias("applications"),
+        F.sum("rejected").alias("rejected"),
+        F.sum("expected").alias("expected_rejected"),
+    )
+    ratio = F.col("rejected") / F.nullif(F.col("expected_rejected"), F.lit(0.0))
+    return agencies.withColumn("ratio", ratio)

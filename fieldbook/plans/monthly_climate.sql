@@ -12,15 +12,15 @@ WITH fields AS (
   WHERE observation_type IN ('TMAX', 'TMIN', 'PRCP') AND regexp_full_match(observation_date, '[0-9]{8}')
 ), days AS (
   SELECT station_identifier, day,
-         SUM(x) FILTER (WHERE code = 'TMAX') / 10 AS tmax,
-         SUM(x) FILTER (WHERE code = 'TMIN') / 10 AS tmin,
-         SUM(x) FILTER (WHERE code = 'PRCP') / 10 AS prcp
+         SUM(x) FILTER (WHERE code = 'TMAX') AS tmax,
+         SUM(x) FILTER (WHERE code = 'TMIN') AS tmin,
+         SUM(x) FILTER (WHERE code = 'PRCP') AS prcp
   FROM v WHERE x IS NOT NULL AND day IS NOT NULL
   GROUP BY station_identifier, day
 ), months AS (
   SELECT station_identifier, CAST(date_trunc('month', day) AS DATE) AS month,
-         AVG(tmax) AS mean_max_temperature, AVG(tmin) AS mean_min_temperature,
-         SUM(prcp) AS total_precipitation
+         AVG(tmax) / 10 AS mean_max_temperature, AVG(tmin) / 10 AS mean_min_temperature,
+         SUM(prcp) / 10 AS total_precipitation
   FROM days GROUP BY ALL
 )
 SELECT m.*, u.usual_max_temperature, u.usual_min_temperature

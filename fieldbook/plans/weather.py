@@ -204,9 +204,12 @@ def with_parsed_dates(observations: DataFrame, strict: bool = False) -> DataFram
 
     Lenient by default: text that is not exactly eight digits forming a real day
     (null, empty, seven digits, dashes, letters, 30 February, month 13) gives null;
-    nothing is trimmed. ``strict`` fails the job on the first such text. Native
-    expressions only, so the step stays inside whole-stage code generation.
+    nothing is trimmed. ``strict`` fails the job on the first such text, also where the
+    dates are never read, as in a count. Native expressions only, so the step stays
+    inside whole-stage code generation.
     """
+    if strict:
+        observations = observations.where(parse_compact_date(DATE, strict=True).isNotNull())
     return observations.select(
         *OBSERVATION_COLUMNS,
         parse_compact_date(DATE, strict=strict).alias("observation_date_format"),

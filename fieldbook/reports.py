@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbook.functions.dates import parse_iso_date
 from fieldbook.operators.reshape import union_all as stack
 from fieldbook.plans import enrolment as enrol
-from fieldbook.plans import climate, quality, weather
+from fieldbook.plans import climate, climate_upkeep, history, quality, reach, resent, temperature, weather
+from fieldbook.plans import similar_stations as similar
 from fieldbook.plans.conform import run_conform_job
 from fieldbook.plans.deliveries import ingest_delivered_lines, ingested_rows
+from fieldbook.plans.places import place_matches
+from fieldbook.plans.soundness import run_quality_job
 from fieldbook.plans.weather_jobs import roundtrip_curated
 from fieldbook.schemas import ELEMENT_CODES, EXPORT_SCHEMA, OBSERVATION_COLUMNS
 from fieldbook.session import fresh_folder
@@ -494,5 +498,66 @@ def enrolment_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_as_known_on(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each curated row, with the deliveries during which it held."""
+    store = fresh_folder(spark, "weather-history")
+    history.start_history(tables.observations(spark, tables_dir), store)
+    history.add_deliveries(tables.observation_lines(spark, tables_dir), store)
+    return history.curated_history(spark, store)
+
+
+def weather_climate_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station-months of the climate summary that the delivered lines change, old and new."""
+    store = fresh_folder(spark, "climate-summary")
+    climate_upkeep.start_summary(tables.observations(spark, tables_dir), store)
+    return climate_upkeep.update_summary(tables.observation_lines(spark, tables_dir), store)
+
+
+def weather_filled_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gapless daily temperatures per station, measured or interpolated."""
+    return temperature.filled_days(tables.observations(spark, tables_dir))
+
+
+def weather_usual_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of each station's temperatures around every day of the year."""
+    return temperature.usual_range(_all_readings(spark, tables_dir))
+
+
+def weather_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each station's maximum temperatures most clearly shift for good."""
+    return temperature.level_shifts(_all_readings(spark, tables_dir))
+
+
+def observation_files_resent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading files that repeat lines of an earlier file, and which one."""
+    return resent.resent_files(tables.observation_lines(spark, tables_dir))
+
+
+def enrol_distinct_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different postal codes per state in each month, in twelve months, and so far."""
+    rows = tables.enrolments(spark, tables_dir).withColumn("day", parse_iso_date("date"))
+    return reach.monthly_reach(reach.appearances(rows, "state", "pincode", "day"), "state", "pincodes")
+
+
+def enrol_agency_expected_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's rejections beside those to expect from where and whom it enrols."""
+    return enrol.expected_rejections(tables.enrolments(spark, tables_dir))
+
+
+def enrol_place_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt states, districts and sub-districts with the names they stand for."""
+    return place_matches(tables.enrolments(spark, tables_dir))
+
+
+def weather_similar_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stations whose maximum temperatures move most closely with each station's."""
+    return similar.similar_stations(_all_readings(spark, tables_dir))
+
+
+def weather_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that fail a check, after the sound ones are written for curation."""
+    return run_quality_job(tables.observations(spark, tables_dir), fresh_folder(spark, "sound-readings"))
+
+
 if __name__ == "__main__":
     raise SystemExit(main())

@@ -28,7 +28,8 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return float(f"{value:.9g}")
+        # sums taken in another order may differ by a hair, also where they should be zero
+        return float(f"{value:.9g}") if abs(value) > 1e-9 else 0.0
     if isinstance(value, datetime.datetime):
         return value.date()
     return value
