@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,20 +25,27 @@ def read_lines(spark: SparkSession, paths: PathLike, numbered: bool = False) ->
     Gzipped files are decompressed by the reader; each gzip file is one task, so
     parallelism comes from many files. Columns: ``file_name`` (the base name),
     ``file_path`` (unique even when two folders hold files of the same name) and
-    ``line``. With ``numbered`` each file is read whole and split, which adds the
-    1-based ``line_no`` exactly but needs every file to fit in one task's memory.
+    ``line``. ``numbered`` adds the 1-based ``line_no``. A large file is read in splits by
+    several tasks; the lines of each split are numbered by themselves, after the lines
+    that the file's earlier splits hold, so no task needs a whole file. This reads the
+    files twice, once to count.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     name = F.col("_metadata.file_name").alias("file_name")
     path = F.col("_metadata.file_path").alias("file_path")
     if not numbered:
         return reader.text(_paths(paths)).select(name, path, F.col("value").alias("line"))
-    whole = reader.text(_paths(paths), wholetext=True)
-    # A file's last line break ends its last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return whole.select(
-        name, path, F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    ).select("file_name", "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    split = F.col("_metadata.file_block_start").alias("_split")
+    counts = reader.text(_paths(paths)).select(path.alias("_path"), split).groupBy("_path", "_split").count()
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_path", "_split", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    # rows of one split stay in the order of the file, and so do their increasing ids
+    lines = reader.text(_paths(paths)).select(name, path, split, F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
+    within = F.row_number().over(Window.partitionBy("file_path", "_split").orderBy("_at"))
+    placed = lines.withColumn("_within", within).join(
+        before.withColumnRenamed("_path", "file_path"), ["file_path", "_split"]
+    )
+    return placed.select("file_name", "file_path", (F.col("_before") + F.col("_within")).alias("line_no"), "line")
 
 
 def stream_lines(

@@ -159,6 +159,21 @@ def test_read_lines_numbers_lines_of_gzipped_and_plain_files(spark, workdir):
     assert {(r.line, r.line_no) for r in numbered.collect()} >= {("c,3", 4), ("y,8", 2)}
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, workdir):
+    lines = [f"{i}," + "x" * (i % 90) for i in range(3000)]
+    with open(os.path.join(workdir, "large.csv"), "w") as fh:
+        fh.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        numbered = files.read_lines(spark, os.path.join(workdir, "large.csv"), numbered=True)
+        got = sorted((r.line_no, r.line) for r in numbered.collect())
+        assert files.read_lines(spark, os.path.join(workdir, "large.csv")).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == list(enumerate(lines, 1))
+
+
 def test_ingest_delivered_lines_is_idempotent_per_file(spark, workdir):
     lines = spark.createDataFrame(
         [("f1.csv", 1, "XA1,20170101,PRCP,5,,,N,"), ("f1.csv", 2, "bad"), ("f2.csv", 1, "XA2,20180101,TMAX,1,,,N,")],
