@@ -18,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.session import fresh_folder
@@ -83,14 +83,14 @@ def _windows(words: list[bytes]) -> list[bytes]:
     return [b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)] if size else []
 
 
-def hit_words(words: list[bytes], items: dict[str, list[bytes]]) -> tuple[int, list[str]]:
+def hit_words(words: list[bytes], items: list[tuple[str, list[bytes]]]) -> tuple[int, list[str]]:
     """How many of a document's words lie in an occurrence of an item's window, and whose windows occur.
 
-    ``items`` maps an item's id to its words.
+    ``items`` holds items' ids and words; an id may have several texts.
     """
     owners: dict[bytes, list[str]] = {}
     sizes = set()
-    for item, item_words in items.items():
+    for item, item_words in items:
         if item_words:
             sizes.add(min(WINDOW, len(item_words)))
         for window in set(_windows(item_words)):
@@ -106,16 +106,28 @@ def hit_words(words: list[bytes], items: dict[str, list[bytes]]) -> tuple[int, l
     return int((np.cumsum(hit)[:-1] > 0).sum()), sorted(found)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """A number for a row's id and text, which rows share only if both are equal."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_words, n_hit, n_items, items.
 
     ``benchmark`` has item_id and text. ``n_hit`` counts the document's words inside
     any occurrence of ten consecutive words of an item, or of a whole item that has
     fewer; ``items`` lists those items' ids as sorted text. Null and wordless texts
-    on either side match nothing. Items without an id are ignored. Rows that repeat a
-    doc_id are each judged by their own text.
+    on either side match nothing. Items without an id are ignored; of an item_id that
+    stands on several rows, every text is looked for. Rows without a doc_id, and rows
+    that repeat one, are each judged by their own text.
     """
+    return _find(docs, benchmark).drop("doc")
+
+
+def _find(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of :func:`find_contamination`, each with its row key ``doc``."""
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "text", _row_key(docs).alias("doc"))
     items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item"), "text")
 
     @F.udf("struct<size:int,prints:array<long>>", useArrow=True)
@@ -147,18 +159,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     met_folder = fresh_folder(spark, "benchmark-meetings")
     met = (
-        docs.select("doc_id", doc_prints("text").alias("p"))
-        .select("doc_id", F.explode("p.prints").alias("print"))
+        docs.select("doc", doc_prints("text").alias("p"))
+        .select("doc", F.explode("p.prints").alias("print"))
         .join(item_table.select("item", "print"), "print")
-        .select("doc_id", "item")
+        .select("doc", "item")
         .distinct()
     )
     named = items.withColumnRenamed("text", "item_text")
-    met.join(named, "item").groupBy("doc_id").agg(
+    met.join(named, "item").groupBy("doc").agg(
         F.collect_set(F.struct("item", "item_text")).alias("candidates")
     ).write.parquet(met_folder)
     candidates = spark.read.schema(
-        "doc_id long, candidates array<struct<item:string,item_text:string>>"
+        "doc long, candidates array<struct<item:string,item_text:string>>"
     ).parquet(met_folder)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,29 +179,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             texts = batch.column("text").cast(pa.large_binary())
             for text, candidates in zip(texts, batch.column("candidates")):
                 words = text_words(text.as_py())
-                pairs = {c["item"]: text_words((c["item_text"] or "").encode()) for c in candidates.as_py() or []}
+                pairs = [(c["item"], text_words((c["item_text"] or "").encode())) for c in candidates.as_py() or []]
                 rows.append((len(words), *(hit_words(words, pairs) if pairs else (0, []))))
             sizes, hits, found = zip(*rows) if rows else ((), (), ())
             columns = [
+                batch.column("doc"),
                 batch.column("doc_id"),
                 pa.array(sizes, pa.int64()),
                 pa.array(hits, pa.int64()),
                 pa.array(map(len, found), pa.int64()),
                 pa.array(found, pa.list_(pa.string())),
             ]
-            yield pa.record_batch(columns, ["doc_id", "n_words", "n_hit", "n_items", "items"])
+            yield pa.record_batch(columns, ["doc", "doc_id", "n_words", "n_hit", "n_items", "items"])
 
-    with_candidates = docs.select("doc_id", "text").join(candidates, "doc_id", "left")
+    with_candidates = docs.join(candidates, "doc", "left")
     return with_candidates.mapInArrow(
-        extend, "doc_id long, n_words long, n_hit long, n_items long, items array<string>"
+        extend, "doc long, doc_id long, n_words long, n_hit long, n_items long, items array<string>"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no window of words with any benchmark item.
 
-    Rows that repeat a doc_id go together if one of them is contaminated; rows
-    without a doc_id are kept.
+    Every row is judged by its own text, also where a doc_id is null or repeated.
     """
-    found = find_contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(found, F.col("doc_id") == F.col("hit_id"), "left_anti")
+    found = _find(docs, benchmark).where("n_hit > 0").select(F.col("doc").alias("hit_doc"))
+    return docs.join(found, _row_key(docs) == F.col("hit_doc"), "left_anti")

@@ -17,11 +17,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.llm.toxicity import WORDS
-
+# A word's letters with their marks. In scripts without spaces a word may be a whole
+# text, so longer runs are read as several words.
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]{0,39}\p{M}*+")
 BUCKETS = 1 << 16
 STEPS = 64
 UNDETERMINED = "und"
@@ -36,7 +38,7 @@ class LanguageModel:
 
 def word_features(word: str) -> list[int]:
     """Numbers of the word's features: itself, affixes of up to three letters, letter pairs and triples."""
-    raw = f"^{word[:40]}$"
+    raw = f"^{word}$"
     parts = {raw, *(raw[:n] for n in (2, 3, 4)), *(raw[-n:] for n in (2, 3, 4))}
     parts.update(raw[i : i + n] for n in (2, 3) for i in range(1, len(raw) - n))
     return [crc32(p.encode("utf-8", "surrogatepass")) % BUCKETS for p in parts]

@@ -26,7 +26,9 @@ def test_language_of_unseen_and_of_switching_text(spark):
     model = language_id.train(docs)
     assert model.languages == ["aa", "bb", "cc"]
     tests = [(i, " ".join(words(lang, 30)), lang) for i, lang in enumerate(sorted(SYLLABLES) * 5)]
-    tests += [(100, None, "und"), (101, "", "und"), (102, "12 %", "und")]
+    tests += [(100, None, "und"), (101, "", "und"), (102, "12 %", "und"), (103, "½ ² ①", "und")]
+    # a clause without spaces is read to its end
+    tests += [(104, "".join(words("aa", 12) + words("cc", 80)), "cc")]
     frame = spark.createDataFrame(tests, "doc_id long, text string, lang string")
     rows = frame.select("lang", language_id.language("text", model).alias("p")).collect()
     assert all(r.p.lang == r.lang and 0 <= r.p.score <= 1 for r in rows)
@@ -35,6 +37,12 @@ def test_language_of_unseen_and_of_switching_text(spark):
     assert (shares.argmax(axis=1) == np.repeat([0, 2, 1], 15)).mean() > 0.9
 
 
+def test_words_keep_their_marks_and_all_their_letters():
+    assert language_id.WORDS.findall("हिन्दी में ² x9y") == ["हिन्दी", "में", "x", "y"]
+    long = "漢字かな" * 50
+    assert "".join(language_id.WORDS.findall(long)) == long
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(2)
     emissions, moves = rng.normal(size=(1, 5, 3)), rng.normal(size=(3, 3))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -109,6 +110,7 @@ def test_benchmark_overlap_matches_brute_force(spark):
     rng = random.Random(5)
     items = [(i, prose(rng.choice([10, 11, 25, 40]), rng)) for i in range(30)]
     items += [(30, "short ITEM"), (31, "seven words are in this short item"), (32, None), (33, "..."), (34, items[0][1])]
+    items += [(0, prose(25, rng)), (31, "another text of the same item")]
     texts = list(ODD)
     for i in range(60):
         words = prose(rng.randint(5, 120), rng).split()
@@ -116,11 +118,16 @@ def test_benchmark_overlap_matches_brute_force(spark):
         part = taken.split()[: rng.choice([9, 10, 11, 99])] if i % 2 else []
         texts.append("; ".join(words[:20] + part + words[20:]).upper())
     texts.append("a short item and seven words are in this short item")
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
-    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()}
-    assert got == {i: brute_overlap(t, items) for i, t in enumerate(texts)}
-    assert sum(bool(v[1]) for v in got.values()) >= 10
+    rows = [*enumerate(texts), *[(None, t) for t in texts[-6:]], (3, texts[-1]), (3, texts[-2]), (3, texts[-2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({n: F.lit(1) for n in ("doc", "item", "print")})
+    benchmark = spark.createDataFrame([*items, (None, texts[-1])], "item_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark).collect()
+    got = Counter((r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in found)
+    wanted = [(i, *brute_overlap(t, items)) for i, t in rows]
+    assert got == Counter((i, n, hit, *names) for i, n, hit, names in wanted)
+    assert sum(hit > 0 for _, _, hit, _ in wanted) >= 10
+    kept = Counter(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect())
+    assert kept == Counter(i for i, _, hit, _ in wanted if not hit)
 
 
 def test_recurring_lines_go_and_copies_stay(spark):
