@@ -1,17 +1,18 @@
 """Main text of web pages from a style tree of each site.
 
-The pages of a host are merged: every element path collects how its content varies
-over the pages. A branch that most pages have and whose content has little entropy
-of its own (the same words again and again) is template, not article. Such
-branches are removed from each page, together with elements whose tag or name says
-that they are navigation, notices, adverts, forms or comments. Text that the page
-itself marks as its article is only removed by such a name, so a copied article
-stays whole.
+The pages of a host are merged into one tree, which notes for every branch how its
+content varies over the pages, and for every text inside an article how the articles
+around it vary. A branch that has the same words again and again is template, and so
+is a text that stands in ever different articles, such as an invitation to sign up.
+Both are removed from each page, together with elements whose tag or name says that
+they are navigation, notices, adverts, forms or comments. A copied article has its
+texts always in the same surroundings and stays whole.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from zlib import crc32
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from fieldbook.session import fresh_folder
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[!?/][^>]*>|[^<]+|<", re.S
+    # possessive, so that broken markup is given up at once instead of being tried in every way
+    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/<>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^\"'<>])*+)>|<[!?/][^<>]*+>|[^<]+|<", re.S
 )
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 SPACE = re.compile(r"\s+")
@@ -52,11 +54,33 @@ BESIDE = set(
     "promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = {"article", "main"}
+# Of these, words that name something else as part of a longer name, such as share-price.
+PARTLY = set("banner login menu notice related search share social".split())
+HEADINGS_AND_PARAGRAPHS = set("h1 h2 h3 h4 h5 h6 p".split())
+# Elements named by these words may hold articles of their own, which are not the main text.
+OF_READERS = set("comment comments disqus related replies".split())
 
 
-def _names(attributes: str) -> list[str]:
+def _names(attributes: str) -> tuple[list[str], set[str]]:
+    """The words of an element's class, id and role, and the whole names."""
     found = " ".join(unescape(m.strip("\"'")) for m in NAME.findall(attributes))
-    return sorted(set(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower())) - {""})
+    words = re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower())
+    return sorted(set(words) - {""}), set(found.lower().split())
+
+
+def _beside(tag: str, names: list[str], whole: set[str], in_article: bool) -> int:
+    """0 for an element that may hold main text, 2 for one that never does, 1 for one that may yet hold the article.
+
+    A form or a wrapper around the whole page is of the last kind.
+    """
+    if tag in APART or (tag == "header" and not in_article):
+        return 1 if tag == "form" else 2
+    words = BESIDE.intersection(names)
+    if in_article and tag in HEADINGS_AND_PARAGRAPHS:
+        words -= PARTLY - whole
+    if not words or tag in ("html", "body", *ARTICLE):
+        return 0
+    return 2 if words & (whole | OF_READERS) else 1
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
@@ -66,7 +90,8 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     becomes one space; a block without text is none.
     """
     blocks: list[tuple[str, bool, str]] = []
-    open_elements: list[tuple[str, str, bool, bool]] = []  # tag, path, in article, apart
+    open_elements: list[tuple[str, str, bool, int]] = []  # tag, path, in article, beside the main text
+    open_tags: Counter[str] = Counter()  # saves searching deeply nested elements in vain
     pieces: list[str] = []
 
     def flush() -> None:
@@ -74,12 +99,13 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
             text = SPACE.sub(" ", unescape("".join(pieces))).strip()
             pieces.clear()
             if text:
-                where = next((e for e in reversed(open_elements) if e[0] not in INLINE), ("", "", False, False))
+                where = next((e for e in reversed(open_elements) if e[0] not in INLINE), ("", "", False, 0))
                 blocks.append((where[1], where[2], text))
 
     def close(upto: int) -> None:
         if any(e[0] not in INLINE for e in open_elements[upto:]):
             flush()
+        open_tags.subtract(e[0] for e in open_elements[upto:])
         del open_elements[upto:]
 
     html, skip_to = html or "", 0
@@ -95,6 +121,8 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
             continue
         tag = tag.lower()
         if token[1]:
+            if not open_tags[tag]:
+                continue
             at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
             # an inline end tag does not close the block around it
             if at is not None and not (tag in INLINE and any(e[0] not in INLINE for e in open_elements[at + 1 :])):
@@ -110,11 +138,11 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
             if tag == "hr":
                 flush()
             continue
-        if tag in ENDS_PARAGRAPH:
+        if tag in ENDS_PARAGRAPH and open_tags["p"]:
             at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == "p"), None)
             if at is not None:
                 close(at)
-        if tag in ENDS_SAME:
+        if any(open_tags[t] for t in ENDS_SAME.get(tag, ())):
             for i in range(len(open_elements) - 1, -1, -1):
                 if open_elements[i][0] in ENDS_SAME[tag]:
                     close(i)
@@ -122,14 +150,16 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
                     break
         if tag not in INLINE:
             flush()
-        names = _names(token[3])
-        _, path, in_article, apart = open_elements[-1] if open_elements else ("", "", False, False)
+        names, whole = _names(token[3])
+        _, path, in_article, apart = open_elements[-1] if open_elements else ("", "", False, 0)
+        if tag in ARTICLE and apart == 1:
+            apart = 0
         in_article = in_article or tag in ARTICLE
-        apart = apart or tag in APART or (tag == "header" and not in_article)
-        apart = apart or (tag not in ("html", "body", *ARTICLE) and not BESIDE.isdisjoint(names))
+        apart = max(apart, _beside(tag, names, whole, in_article))
         path = path if tag in INLINE else f"{path}/{tag}" + "".join(f".{n}" for n in names if not n.isdigit())
         if not token[3].rstrip().endswith("/") or tag in ENDS_PARAGRAPH:
             open_elements.append((tag, path, in_article, apart))
+            open_tags[tag] += 1
     flush()
     return blocks
 
@@ -139,6 +169,10 @@ def _branches(path: str) -> list[str]:
     return ["/" + "/".join(steps[: i + 1]) for i in range(len(steps))]
 
 
+def _text_node(path: str, text: str) -> str:
+    return f"#{crc32(text.encode('utf-8', 'replace'))}{path}"
+
+
 def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
 
@@ -147,16 +181,21 @@ def site_templates(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0
     """host and branches: the element paths of each site that hold template text.
 
     The importance of a branch is one minus the entropy of where its content occurs:
-    1 if every page has content of its own, 0 if all pages have the same. A branch is
-    template if it is on ``min_pages`` pages and ``min_share`` of its host's, and its
-    importance is below ``keep_from``. As each branch needs that share of the pages, a
-    host has few of them.
+    1 if every page has content of its own, 0 if all pages have the same. The importance
+    of a text in an article is 1 if it always comes with the same first text, the title,
+    and 0 if every time with another. What is on ``min_pages`` pages and ``min_share`` of
+    its host's, with an importance below ``keep_from``, is template. As each needs that
+    share of the pages, a host has few.
     """
 
     @F.udf("array<struct<branch:string,content:long>>", useArrow=True)
     def contents(html):
         found: dict[str, int] = {}
-        for path, in_article, text in page_blocks(html):
+        blocks = page_blocks(html)
+        article = [(path, text) for path, in_article, text in blocks if in_article]
+        for path, text in article[1:]:
+            found[_text_node(path, text)] = crc32(article[0][1].encode("utf-8", "replace"))
+        for path, in_article, text in blocks:
             for branch in () if in_article else _branches(path):
                 found[branch] = crc32(text.encode("utf-8", "replace"), found.get(branch, 0))
         return list(found.items())
@@ -166,7 +205,9 @@ def site_templates(pages: DataFrame, *, min_pages: int = 5, min_share: float = 0
     copies = site.groupBy("host", "b.branch", "b.content").agg(F.count("*").alias("n"))
     # log2 of the copies of a page's content, averaged over pages, against that of all pages
     shared = F.sum(F.col("n") * F.log2("n")) / F.sum("n") / F.log2(F.greatest(F.sum("n"), F.lit(2)))
-    branches = copies.groupBy("host", "branch").agg(F.sum("n").alias("on_pages"), (1 - shared).alias("importance"))
+    nodes = copies.groupBy("host", "branch").agg(F.sum("n").alias("on_pages"), shared.alias("shared"))
+    of_text = F.col("branch").startswith("#")
+    branches = nodes.withColumn("importance", F.when(of_text, F.col("shared")).otherwise(1 - F.col("shared")))
     template = (F.col("on_pages") >= F.greatest(F.lit(min_pages), min_share * F.col("host_pages"))) & (
         F.col("importance") < keep_from
     )
@@ -190,7 +231,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return "\n\n".join(
             text
             for path, in_article, text in page_blocks(html)
-            if in_article or not template or template.isdisjoint(_branches(path))
+            if not template or template.isdisjoint([_text_node(path, text)] if in_article else _branches(path))
         )
 
     known = pages.select("page_id", "url", "html").join(templates, _host("url") == F.col("site"), "left")

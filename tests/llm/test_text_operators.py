@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -212,6 +213,35 @@ def test_site_templates_leave_the_article(spark):
     assert [got[i].text for i in (50, 51, 52)] == ["", "", "alone < here"]
 
 
+def test_texts_repeated_in_different_articles_are_template(spark):
+    page = "<article><h1>{}</h1><p>{}</p><div>Get our weekly letter</div></article>"
+    rows = [(i, f"http://a.example/{i}", page.format(f"title {i}", f"text {i}")) for i in range(10)]
+    rows += [(100 + i, "http://b.example/", page.format("one title", f"text {i}")) for i in range(10)]  # changed copies
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"title {i}\n\ntext {i}" for i in range(10))
+    assert all(got[100 + i] == f"one title\n\ntext {i}\n\nGet our weekly letter" for i in range(10))
+
+
+def test_wrappers_and_partly_telling_names_do_not_hide_the_article():
+    article = '<article><h2 class="search-history">Searches</h2><p class="share-price">12</p></article>'
+    texts = lambda html: [block[2] for block in html_text.page_blocks(html)]
+    for wrapper in ("<form>{}</form>", '<div class="content-sidebar-wrap">{}</div>', "<main>{}</main>"):
+        assert texts(wrapper.format(article)) == ["Searches", "12"]
+    for beside in ("<aside>{}</aside>", '<div id="comments">{}</div>', '<div class="comment-list">{}</div>'):
+        assert texts(beside.format(article)) == []
+    assert texts('<article>a<p class="notice">b</p><form>c</form></article>') == ["a"]
+
+
+@pytest.mark.parametrize("broken", ['<a href="x>', "<a <!  ", "<a '\" ", "<div>", "<p>a<li>"])
+def test_broken_markup_takes_time_in_proportion(broken):
+    def seconds(times: int) -> float:
+        start = time.process_time()
+        html_text.page_blocks(broken * times + "<p>end")
+        return time.process_time() - start
+
+    assert seconds(8_000) < 10 * seconds(2_000) + 0.5
+
+
 def test_raking_meets_every_target(spark):
     rows = [(s, l, t, 10 + 7 * i) for i, (s, l, t) in enumerate((s, l, t) for s in "abc" for l in "xy" for t in "pq")]
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
