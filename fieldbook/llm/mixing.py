@@ -10,6 +10,8 @@ works on the cells alone.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -46,7 +48,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
     ``cells`` has a column for each dimension and ``tokens``; a target has a
     dimension and a ``weight``. Values without a target get nothing; targets of
     values without tokens are ignored. Stops when the first dimension, the one
-    raked longest ago, is off by no more than ``tolerance``, or after ``rounds``.
+    raked longest ago, is off by no more than ``tolerance``, or after ``rounds``, with a
+    warning, as targets that contradict each other are never met.
     """
     shared_root(cells.sparkSession)
     whole = float(cells.agg(F.sum("tokens")).first()[0] or 0)
@@ -68,6 +71,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
         off = sums.agg(F.max(F.abs(F.col("now") / F.col(first) - 1))).first()[0]
         if off is None or off <= tolerance:
             break
+    else:
+        warnings.warn(f"raking stopped after {rounds} rounds with a target still off by {off:.1%}", stacklevel=2)
     return fitted.select(*cells.columns, "fitted")
 
 

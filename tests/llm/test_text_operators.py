@@ -256,6 +256,14 @@ def test_raking_meets_every_target(spark):
             assert share == pytest.approx(weight / sum(present.values()), rel=2e-3)
 
 
+def test_targets_that_cannot_be_met_are_reported(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens long")
+    goals = {"source": [("a", 9.0), ("b", 1.0)], "lang": [("x", 1.0), ("y", 9.0)]}
+    targets = {d: spark.createDataFrame(goal, f"{d} string, weight double") for d, goal in goals.items()}
+    with pytest.warns(UserWarning, match="still off"):
+        mixing.rake(cells, targets, rounds=2)
+
+
 def test_mixture_moves_languages_towards_their_targets(spark):
     rows = [(i, prose(50), "en" if i % 10 else "fr", f"s{i % 3}") for i in range(3000)]
     even = spark.createDataFrame([("en", 1.0), ("fr", 1.0)], "lang string, weight double")
