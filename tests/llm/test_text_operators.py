@@ -163,6 +163,38 @@ def test_boilerplate_goes_from_short_texts_and_from_copies(spark):
     assert [got[20 + i] for i in range(60)] == changed
 
 
+def test_varying_words_of_short_lines_are_fields(spark):
+    rng = random.Random(23)
+    names = ["".join(rng.choices("ABCDEFGH", k=5)) for _ in range(60)]
+    # made-up bylines and notices
+    byline = lambda: f"Posted by {rng.choice(names)} {rng.choice(names)} in {rng.choice(names[:5])}"
+    texts = [f"{byline()}\n{prose(30, rng)}\nWrite to {names[i]} for more about this\n{prose(25, rng)}" for i in range(40)]
+    # sentences that only begin alike are no template
+    alike = [f"It was {prose(6, rng)}\n{prose(20, rng)}" for _ in range(30)]
+    rows = list(enumerate(texts + alike))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(40)] == ["\n".join(text.split("\n")[1::2]) for text in texts]
+    assert [got[40 + i] for i in range(30)] == alike
+
+
+def test_notice_counts_however_many_copies_of_one_text_hold_it(spark):
+    rng = random.Random(29)
+    notice = prose(15, rng)
+    single = [f"{prose(40, rng)}\n{notice}" for _ in range(12)]
+    lines = [prose(rng.randint(5, 50), rng) for _ in range(8)]
+    copies = []
+    for i in range(600):  # every third copy has two words changed, some have two lines merged
+        own = [line.split() for line in lines]
+        for _ in range(2 * (i % 3 == 0)):
+            line = rng.choice(own)
+            line[rng.randrange(len(line))] = rng.choice(VOCABULARY)
+        copies.append("\n".join(map(" ".join, own)).replace("\n", " " if i % 7 == 0 else "\n", 1))
+    rows = list(enumerate(single + [f"{text}\n{notice}" for text in copies]))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(12)] == [text.split("\n")[0] for text in single]
+    assert [got[12 + i] for i in range(600)] == copies
+
+
 def brute_statistics(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
