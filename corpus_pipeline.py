@@ -1,7 +1,9 @@
 """The corpus pipeline: five stages from raw documents to a training mixture.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents it lets through,
-which are written as Parquet and read again for the next stage.
+which are written as Parquet and read again for the next stage. Rows without text, with
+a null in any other column or without a doc_id are documents like any other, and columns
+that a stage does not know pass through it.
 """
 
 from __future__ import annotations
@@ -14,28 +16,40 @@ from fieldbook.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that a classifier trained on the labelled toxic ones rejects."""
+    """Drop documents that a classifier trained on the labelled toxic ones rejects.
+
+    Texts without words stay, repeated rows get one verdict, and without any toxic label all stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.train(docs, read_table(spark, tables_dir, "labels")))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines whose template recurs across documents."""
+    """Drop lines whose template recurs across documents; no document is dropped.
+
+    Copies of a document count once, and null, empty and blank texts stay as they are.
+    """
     cleaned = line_templates.drop_recurring_lines(docs)
     return _with_length(cleaned)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Texts without words are copies of each other. Rows that repeat a doc_id stay or go together.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
+    """Drop documents that hold benchmark passages; benchmark rows without words match nothing."""
     return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that small sources, languages and topics get a larger share."""
+    """Sample documents so that small sources, languages and topics get a larger share.
+
+    A null source or language is a value of its own. ``copies`` says how often to use a document.
+    """
     return mixing.mix_documents(docs)
 
 
