@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 
+import numpy as np
 import pytest
 
-from fieldbook.plans import climate, conform, enrolment, weather
+from fieldbook.plans import climate, conform, enrolment, similar_stations, weather
 from fieldbook.schemas import ENROLMENT_SCHEMA, OBSERVATIONS_SCHEMA
 from fieldbook.streaming import LINES_DDL, alerts
 
@@ -121,3 +122,21 @@ def test_record_alerts_survive_a_restart(spark, workdir):
         (4, "A", day, "TMAX", 31.1, 31.0),
         (5, "A", datetime.date(2017, 1, 2), "TMIN", -5.1, -5.0),
     ]
+
+
+def test_similar_stations_of_several_blocks_meet_without_shuffled_copies(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similar_stations, "BLOCK_STATIONS", 3)
+    monkeypatch.setattr(similar_stations, "DAYS_AT_ONCE", 16)
+    draw = np.random.default_rng(5)
+    days = [datetime.date(2017, 1, 1) + datetime.timedelta(days=d) for d in range(31)]
+    totals = {f"S{n}": draw.integers(-90, 300, len(days)) for n in range(8)}
+    rows = [(s, f"{day:%Y%m%d}", "TMAX", str(x)) for s, series in totals.items() for day, x in zip(days, series)]
+    found = similar_stations.similar_stations(_readings(spark, rows), count=2)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and plan.count("Exchange") == 1  # only the best partners are shuffled
+    want = set()
+    for s, series in totals.items():
+        others = sorted((-round(np.corrcoef(series, totals[o])[0, 1], 6), o) for o in totals if o != s)
+        want |= {(s, o, round(-c, 5), 31) for c, o in others[:2]}
+    assert {(a, b, round(c, 5), n) for a, b, c, n in found.collect()} == want
