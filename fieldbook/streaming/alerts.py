@@ -56,8 +56,9 @@ def record_alerts(lines: DataFrame, records: DataFrame) -> DataFrame:
     breaks = F.when(F.col(TYPE).isin(*LOWEST), F.col("_value") < F.col("record")).otherwise(
         F.col("_value") > F.col("record")
     )
+    # a broadcast would bring all records to the driver again for every batch of a stream
     return (
-        readings.join(records, [STATION, TYPE])
+        readings.join(records.hint("shuffle_hash"), [STATION, TYPE])
         .where(breaks)
         .select(
             "line_id",

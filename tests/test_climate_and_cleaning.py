@@ -140,3 +140,12 @@ def test_similar_stations_of_several_blocks_meet_without_shuffled_copies(spark,
         others = sorted((-round(np.corrcoef(series, totals[o])[0, 1], 6), o) for o in totals if o != s)
         want |= {(s, o, round(-c, 5), 31) for c, o in others[:2]}
     assert {(a, b, round(c, 5), n) for a, b, c, n in found.collect()} == want
+
+
+def test_records_are_not_broadcast_to_every_batch(spark, capsys):
+    stored = alerts.station_records(_readings(spark, [("A", "20170101", "TMAX", "100")]))
+    lines = spark.createDataFrame([(1, "f", 1, "A,20180101,TMAX,120,,,N,")], LINES_DDL)
+    found = alerts.record_alerts(lines, stored)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r.reading, r.previous_record) for r in found.collect()] == [(12.0, 10.0)]
