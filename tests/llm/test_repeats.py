@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,22 @@ def test_dictionary_and_parse_combine_into_corpus_order():
     order, _ = suffix_order.corpus_order(pieces, np.arange(len(joined)))
     suffixes = [joined[i : ends[i]] for i in order]
     assert suffixes == sorted(suffixes)
+
+
+def test_a_large_batch_is_put_in_order_block_by_block(monkeypatch):
+    sizes = []
+
+    def noted(pieces, copies, span):
+        sizes.append(sum(map(len, pieces)))
+        return suffix_order.repeated_starts(pieces, copies, span)
+
+    monkeypatch.setattr(repeats, "repeated_starts", noted)
+    monkeypatch.setattr(repeats, "BLOCK", 4_000)
+    # made-up pieces: of the three in each group, the first two start alike
+    pieces = [f"{group:05d}-{'shared text' if n < 2 else 'other words'}-{n}".encode() for group in range(500) for n in range(3)]
+    count = len(pieces)
+    columns = [np.arange(count) // 3, np.arange(count), np.zeros(count, np.int32), np.ones(count, np.int32)]
+    batch = pa.record_batch([*map(pa.array, columns), pa.array(pieces)], ["middle", "doc", "start", "copies", "piece"])
+    found = pa.Table.from_batches(repeats._compare(16)([batch]))
+    assert found.column("doc").to_pylist() == [n for n in range(count) if n % 3 < 2]
+    assert len(sizes) > 5 and max(sizes) <= 8_000
