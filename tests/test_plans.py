@@ -9,6 +9,7 @@ import os
 import pytest
 
 from fieldbook import reports
+from fieldbook.llm import line_templates
 
 
 def _plan(df) -> str:
@@ -96,3 +97,8 @@ def test_top_rows_are_cut_before_any_shuffle_of_whole_rows(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
+
+
+def test_lines_to_drop_are_joined_to_texts_by_sorting_at_every_size(spark):
+    docs = spark.createDataFrame([(i, f"text {i}\nAll rights reserved") for i in range(3)], "doc_id long, text string")
+    assert "SortMergeJoin" in _tree(line_templates.drop_recurring_lines(docs))
