@@ -55,13 +55,26 @@ def usual_range(readings: DataFrame) -> DataFrame:
 
     A day's total counts for its own date and for the ``DAYS_AROUND`` dates on either
     side. A percentile is the smallest total that has the given share at or below it. A
-    group holds 15 days a year.
+    group holds the days around one calendar month, at most 45 a year, so that a day is
+    shuffled once or twice and not once for every date it counts for.
     """
     days = station_days(readings).where(F.col(STATION).isNotNull() & F.coalesce(*MEASURES).isNotNull())
-    around = F.sequence(F.date_sub("day", DAYS_AROUND), F.date_add("day", DAYS_AROUND))
-    near = days.select(STATION, *MEASURES, F.explode(around).alias("near"))
-    sorted_totals = [F.sort_array(F.collect_list(m)).alias(m) for m in MEASURES]
-    groups = near.groupBy(STATION, F.month("near").alias("month"), F.day("near").alias("day")).agg(*sorted_totals)
+    first, last = F.date_sub("day", DAYS_AROUND), F.date_add("day", DAYS_AROUND)
+    # the dates around a day lie in one month or in two neighbouring ones
+    whole = F.struct(F.month(first).alias("month"), F.day(first).alias("low"), F.day(last).alias("high"))
+    end = F.struct(F.month(first).alias("month"), F.day(first).alias("low"), F.day(F.last_day(first)).alias("high"))
+    start = F.struct(F.month(last).alias("month"), F.lit(1).alias("low"), F.day(last).alias("high"))
+    parts = F.when(F.month(first) == F.month(last), F.array(whole)).otherwise(F.array(end, start))
+    near = days.select(STATION, *MEASURES, F.explode(parts).alias("part")).select(STATION, *MEASURES, "part.*")
+    months = near.groupBy(STATION, "month").agg(F.collect_list(F.struct("low", "high", *MEASURES)).alias("totals"))
+
+    def around(day: Column) -> Column:
+        met = F.filter("totals", lambda t: day.between(t["low"], t["high"]))
+        sorted_totals = [F.array_sort(F.array_compact(met[m])).alias(m) for m in MEASURES]
+        return F.struct(day.alias("day"), F.size(met).alias("met"), *sorted_totals)
+
+    dates = months.select(STATION, "month", F.explode(F.transform(F.sequence(F.lit(1), F.lit(31)), around)).alias("date"))
+    groups = dates.select(STATION, "month", "date.*").where("met > 0")
     figures = [
         (F.get(m, F.expr(f"(size({m}) * {share} + 99) div 100 - 1").cast("int")) / 10).alias(f"{m[:3]}_p{share}")
         for m in MEASURES

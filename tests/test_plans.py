@@ -99,6 +99,11 @@ def test_top_rows_are_cut_before_any_shuffle_of_whole_rows(spark, small):
     assert "BroadcastHashJoin" in tree and "SortMergeJoin" not in tree
 
 
+def test_usual_range_shuffles_no_copy_of_a_day_for_each_date_around_it(spark, small):
+    plan = _plan(reports.weather_usual_range(spark, small))
+    assert "explode(sequence(" not in plan
+
+
 def test_lines_to_drop_are_joined_to_texts_by_sorting_at_every_size(spark):
     docs = spark.createDataFrame([(i, f"text {i}\nAll rights reserved") for i in range(3)], "doc_id long, text string")
     assert "SortMergeJoin" in _tree(line_templates.drop_recurring_lines(docs))
