@@ -55,6 +55,14 @@ def test_decimal_value(spark, texts):
     assert got == [_decimal(t) for t in texts]
 
 
+def test_whole_numbers_are_read_like_other_decimals(spark):
+    """A cast to a whole number takes control characters and drops the sign of zero; reading a value does neither."""
+    texts = ["0", "-0", "+5", "007", " 12 ", "-31", "\x015", "5\x00", "9007199254740993", "9223372036854775808", "12.", "1e3"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(decimal_value("v")).collect()]
+    assert [repr(v) for v in got] == [repr(_decimal(t)) for t in texts]
+
+
 @CHECKS
 @given(st.lists(TEXTS, min_size=1, max_size=25))
 def test_whole_number(spark, texts):
