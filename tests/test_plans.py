@@ -107,3 +107,9 @@ def test_usual_range_shuffles_no_copy_of_a_day_for_each_date_around_it(spark, sm
 def test_lines_to_drop_are_joined_to_texts_by_sorting_at_every_size(spark):
     docs = spark.createDataFrame([(i, f"text {i}\nAll rights reserved") for i in range(3)], "doc_id long, text string")
     assert "SortMergeJoin" in _tree(line_templates.drop_recurring_lines(docs))
+
+
+def test_monthly_station_summary_keeps_one_entry_per_station_day(spark, data_root):
+    plan = _plan(reports.weather_monthly_station_summary(spark, os.path.join(data_root, "sf0.001")))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys") and "observation_date" in line]
+    assert keys and not [line for line in keys if "observation_type" in line]
