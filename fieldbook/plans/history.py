@@ -100,8 +100,8 @@ def add_deliveries(lines: DataFrame, store: str) -> None:
     amounts = [F.sum(a).alias(a) for a in _AMOUNTS]
     before = changes.groupBy("file_name", STATION, DATE).agg(*amounts).where(F.col("_readings") != 0)
     taken_back = before.select("file_name", STATION, DATE, *[(-F.col(a)).alias(a) for a in _AMOUNTS])
-    both = added.unionByName(taken_back).join(numbered.select("file_name", "delivery"), "file_name")
-    _append(both, _CHANGES, f"{store}/changes/step={step}")
+    both = added.unionByName(taken_back).groupBy("file_name", STATION, DATE).agg(*amounts)
+    _append(both.join(numbered.select("file_name", "delivery"), "file_name"), _CHANGES, f"{store}/changes/step={step}")
     _append(numbered, _FILES, f"{store}/files/step={step}")
 
 
@@ -113,8 +113,8 @@ def curated_history(spark: SparkSession, store: str) -> DataFrame:
     """
     _, changes = _stored(spark, store)
     in_order = Window.partitionBy(STATION, DATE).orderBy("delivery")
-    steps = changes.groupBy(STATION, DATE, "delivery").agg(*[F.sum(a).alias(a) for a in _AMOUNTS])
-    totals = steps.select(STATION, DATE, "delivery", *[F.sum(a).over(in_order).alias(a) for a in _AMOUNTS])
+    # each delivery is one file and has one row for a station-day, so there is nothing to group
+    totals = changes.select(STATION, DATE, "delivery", *[F.sum(a).over(in_order).alias(a) for a in _AMOUNTS])
     known = totals.withColumns({m: F.when(F.col(n) > 0, F.col(m)) for m, n in zip(MEASURES, _COUNTS)})
     exists = (F.col("_readings") > 0).alias("_exists")
     states = known.select(STATION, DATE, "delivery", exists, *measures_from_sums(known, fill=0.0))
